@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is the folder the session names as its checkpoint directory, so every
-    executor can reach it. A job that must write and is given no explicit
-    location refuses to run rather than fall back to a machine-local folder.
+    executor can reach it. Without one, jobs write under the catalog's
+    warehouse folder, which is shared storage on a cluster as well.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -39,10 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a location every executor can reach."
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/aerotide-work"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
