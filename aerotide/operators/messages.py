@@ -47,7 +47,8 @@ def _field(name: str) -> Column:
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Messages with ``reason`` (NULL when decodable) and the decoded record columns."""
+    """Messages with ``reason`` (NULL when decodable), the decoded record columns,
+    and the message value as sent in ``raw_value``."""
     text = F.col("value").cast("string")
     parsed = messages.withColumn(
         "_json", F.when(F.is_valid_utf8(text), jv.parse_json_text(text))
@@ -77,7 +78,7 @@ def classify(messages: DataFrame) -> DataFrame:
         *(jv.as_string(_field(f)).alias(f) for f in TEXT_FIELDS),
     ]
     keep = [c for c in messages.columns if c not in WIRE_FIELDS]
-    return parsed.select(*keep, reason.alias("reason"), *decoded)
+    return parsed.select(*keep, F.col("value").alias("raw_value"), reason.alias("reason"), *decoded)
 
 
 def feed_messages(messages: DataFrame, topics=FEED_TOPICS) -> DataFrame:
@@ -99,7 +100,7 @@ def quarantine(messages: DataFrame, topics=FEED_TOPICS, keep_raw: bool = False)
     c = classify(feed_messages(messages, topics))
     cols = [F.col("topic"), F.col("partition").cast("int"), F.col("offset").cast("bigint"), "reason"]
     if keep_raw:
-        cols.append(F.col("value").alias("raw_value"))
+        cols.append(F.col("raw_value"))
     return c.where(F.col("reason").isNotNull()).select(*cols)
 
 
