@@ -45,3 +45,21 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set under the shared folder only when unset."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = f"{shared_dir(spark).rstrip('/')}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def work_database(spark: SparkSession, name: str = "aerotide_work") -> str:
+    """A catalog database whose managed tables live under the shared folder."""
+    location = f"{shared_dir(spark).rstrip('/')}/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
