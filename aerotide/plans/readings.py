@@ -558,3 +558,31 @@ SELECT city, metric, event_time, ingested_at, CAST(value AS DOUBLE) AS value FRO
   SELECT *, row_number() OVER (PARTITION BY city, metric ORDER BY event_time DESC, ingested_at DESC, value DESC) AS rn
   FROM current_weather_metrics WHERE event_time <= TIMESTAMPTZ '2026-01-29 00:00:00+00') WHERE rn = 1
 """
+
+
+# ----------------------------------------------------- keyed latest table
+
+
+def lake_in_serving_form(lake: DataFrame) -> DataFrame:
+    """Lake rows compared as the serving table stores them: float values, whole-second ingests."""
+    return lake.select(
+        "city", "event_time", "metric", F.col("value").cast("float").alias("value"), "unit",
+        F.date_trunc("second", "ingested_at").alias("ingested_at"),
+    )
+
+
+def upsert_latest_readings(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Build the latest-readings table from the serving table, then merge the lake into it.
+
+    Returns the table after the merge; ``source_table`` tells which input
+    each surviving row came from.
+    """
+    from aerotide.session import new_work_dir
+    from aerotide.sinks import latest_table
+
+    path = path or f"{new_work_dir(spark, 'latest-readings')}/table"
+    serving = read_table(spark, base, "hourly_weather_metrics").select(
+        "city", "event_time", "metric", "value", "unit", "ingested_at")
+    latest_table.upsert(spark, path, serving, "serving")
+    latest_table.upsert(spark, path, lake_in_serving_form(read_table(spark, base, "hourly_weather_lake")), "lake")
+    return latest_table.read(spark, path)
