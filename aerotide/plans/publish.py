@@ -112,6 +112,23 @@ def request_table(spark: SparkSession, base: str, endpoints: dict[str, str] | No
                           feed_specs(read_table(spark, base, "feed_metrics")), endpoints)
 
 
+def fetch_payloads_with(spark: SparkSession, base: str, run_id: str, transport=None,
+                        concurrency: int = 8, landed: str | None = None) -> DataFrame:
+    """Fetch every request of the registry's active locations and land the raw responses.
+
+    The landed table is appended under ``landed`` (by default a fresh folder in
+    the shared folder) and read back, so nothing downstream calls the API again.
+    """
+    from aerotide.sources import http
+
+    locations = read_table(spark, base, "locations")
+    requests = build_requests(locations, feed_specs(read_table(spark, base, "feed_metrics"))).join(
+        locations.select("location_id", "city"), "location_id")
+    landed = landed or f"{new_work_dir(spark, 'landed')}/payloads"
+    tables.append(http.fetch(requests, run_id, transport, concurrency), landed)
+    return spark.read.schema(http.LANDED_SCHEMA).parquet(landed)
+
+
 REQUEST_TABLE_SQL = """
 WITH f AS (
   SELECT pipeline, any_value(block) AS block, any_value(domain) AS domain,
