@@ -53,21 +53,22 @@ def parse(payloads: DataFrame, spec: FeedSpec) -> DataFrame:
     """The spec's payloads with their block parsed and a rejection ``reason`` (NULL if accepted)."""
     block = spec.block
     rows = payloads.where(F.col("pipeline") == spec.pipeline)
-    body = F.col("body")
-    parsed = rows.withColumn("_json", jv.parse_json_text(body)).withColumn(
-        "_is_object", F.try_variant_get(F.col("_json"), "$", "map<string,variant>").isNotNull()
-    )
-    units = F.try_variant_get(F.col("_json"), f"$.{block}_units", "map<string,variant>")
-    cols = {"_units": units}
+    body_json = rows.withColumn("_json", jv.parse_json_text(F.col("body")))
+    j = F.col("_json")
+    cols = {"_units": F.try_variant_get(j, f"$.{block}_units", "map<string,variant>")}
     if block == "current":
-        cols["_time"] = F.try_variant_get(F.col("_json"), "$.current.time", "string")
+        cols["_time"] = F.try_variant_get(j, "$.current.time", "string")
         for api, _ in spec.fields:
-            cols[f"_c_{api}"] = F.try_variant_get(F.col("_json"), f"$.current.{api}", "variant")
+            cols[f"_c_{api}"] = F.try_variant_get(j, f"$.current.{api}", "variant")
     else:
-        cols["_times"] = F.try_variant_get(F.col("_json"), f"$.{block}.time", "array<variant>")
+        cols["_times"] = F.try_variant_get(j, f"$.{block}.time", "array<variant>")
         for api, _ in spec.fields:
-            cols[f"_s_{api}"] = F.try_variant_get(F.col("_json"), f"$.{block}.{api}", "array<variant>")
-    parsed = parsed.withColumns(cols)
+            cols[f"_s_{api}"] = F.try_variant_get(j, f"$.{block}.{api}", "array<variant>")
+    is_object = F.try_variant_get(j, "$", "map<string,variant>").isNotNull()
+    extracted = jv.evaluate_once(
+        body_json, [F.col(c) for c in rows.columns],
+        [j.isNull().alias("_no_json"), is_object.alias("_is_object"), *[v.alias(k) for k, v in cols.items()]],
+    )
 
     if block == "current":
         bad_value = F.lit(False)
@@ -94,11 +95,11 @@ def parse(payloads: DataFrame, spec: FeedSpec) -> DataFrame:
 
     reason = (
         F.when(F.col("http_status") != 200, "http_status")
-        .when(F.col("_json").isNull() | ~F.col("_is_object"), "not_json")
+        .when(F.col("_no_json") | ~F.col("_is_object"), "not_json")
         .when(bad_value, "bad_value")
         .when(null_time, "null_time")
     )
-    return parsed.withColumn("reason", reason)
+    return jv.evaluate_once(extracted, [F.col(c) for c in extracted.columns], [reason.alias("reason")])
 
 
 def rejects(payloads: DataFrame, spec: FeedSpec) -> DataFrame:

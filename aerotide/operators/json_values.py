@@ -77,3 +77,14 @@ def is_loose_number(v: Column) -> Column:
         | ((t == "STRING") & (text.rlike(DECIMAL_TEXT) | (text == "NaN")))
         | is_nan_token(v)
     )
+
+
+def evaluate_once(df, keep, exprs):
+    """Select ``keep`` and ``exprs``, computing ``exprs`` exactly once per row.
+
+    The expressions are wrapped in a one-element ``inline`` generator. A
+    later filter on their results then stays above the generator instead of
+    being pushed below it with each reference replaced by the (expensive)
+    expression it names, which would re-parse the JSON for every use.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))

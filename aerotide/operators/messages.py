@@ -78,7 +78,7 @@ def classify(messages: DataFrame) -> DataFrame:
         *(jv.as_string(_field(f)).alias(f) for f in TEXT_FIELDS),
     ]
     keep = [c for c in messages.columns if c not in WIRE_FIELDS]
-    return parsed.select(*keep, F.col("value").alias("raw_value"), reason.alias("reason"), *decoded)
+    return jv.evaluate_once(parsed, [*keep, F.col("value").alias("raw_value")], [reason.alias("reason"), *decoded])
 
 
 def feed_messages(messages: DataFrame, topics=FEED_TOPICS) -> DataFrame:
