@@ -34,19 +34,25 @@ def _candidates(rows: DataFrame, held: int) -> DataFrame:
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, source_table: str) -> None:
     """Merge ``incoming`` rows (serving form) into the table at ``path``."""
-    ensure_checkpoint_dir(spark)
     new = _candidates(incoming.withColumn("source_table", F.lit(source_table)), held=0)
-    new = new.groupBy("_day", "city", "event_time", "metric").agg(F.max("_c").alias("_c")).checkpoint()
-    days = [r[0] for r in new.select("_day").distinct().collect()]
-    if not days:
-        return
+    key = ("_day", "city", "event_time", "metric")
     if _exists(spark, path):
+        # Only the event days the incoming rows touch are read and rewritten.
+        days = [r[0] for r in incoming.select(F.to_date("event_time").alias("_day")).distinct().collect()]
+        if not days:
+            return
         current = spark.read.schema(SCHEMA).parquet(path).where(F.col("_day").isin(days))
         new = new.unionByName(_candidates(current, held=1))
-    merged = new.groupBy("_day", "city", "event_time", "metric").agg(F.max("_c").alias("_c")).select(
+        ensure_checkpoint_dir(spark)
+    # Range-partitioning on (day, city) both satisfies the grouping and hands
+    # each writer a contiguous slice of days, so a day lands in few files.
+    merged = new.repartitionByRange("_day", "city").groupBy(*key).agg(F.max("_c").alias("_c")).select(
         "city", "event_time", "metric", F.col("_c.value").alias("value"), F.col("_c.unit").alias("unit"),
         F.col("_c.ingested_at").alias("ingested_at"), F.col("_c.source_table").alias("source_table"), "_day",
-    ).checkpoint()
+    )
+    if _exists(spark, path):
+        # The merge reads the partitions it replaces; cut that lineage first.
+        merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(path))
 
 

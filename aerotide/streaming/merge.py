@@ -63,7 +63,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
             F.col("max(_batch)") >= batch_id).select(spec.partition).collect()}
         if done:
             partial = partial.where(~F.col(spec.partition).isin(list(done)))
-        combined = _reduce(stored.drop("_batch").unionByName(partial.drop("_batch")), spec, exprs=False)
+        both = stored.drop("_batch").unionByName(partial.drop("_batch"))
+        # Range-partitioning on the partition column keeps each stored
+        # partition in few writers (and satisfies the grouping).
+        combined = _reduce(both.repartitionByRange(spec.partition, *[k for k in spec.keys if k != spec.partition][:1]),
+                           spec, exprs=False)
     else:
         combined = partial.drop("_batch")
     out = combined.withColumn("_batch", F.lit(batch_id).cast("bigint")).checkpoint()
