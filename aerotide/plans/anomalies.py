@@ -11,9 +11,9 @@ air-quality tables:
                   for metrics that normally vary from hour to hour
 
 A reading gets the first flag that applies. The one-hour-earlier value is
-an equi-join on (city, metric, event_time - 1 hour), and run lengths are
-windows over (city, metric, day) with the previous day attached as a halo,
-so no task holds a whole city's series.
+read from the same window pass that measures run lengths: windows over
+(city, metric, day) with the previous day attached as a halo, so no task
+holds a whole city's series.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotide.functions import day_of
+from aerotide.plans.readings import with_halo
 from aerotide.operators.versions import latest_versions
 from aerotide.sources.tables import read_table
 
@@ -77,29 +77,19 @@ def sensor_anomaly_flags_of(hourly: DataFrame, air: DataFrame) -> DataFrame:
         latest_versions(air).withColumn("source_table", F.lit("air_quality_metrics"))
     ).select("source_table", "city", "metric", "event_time", F.col("value").cast("double").alias("value"))
 
-    previous = latest.select(
-        "source_table", "city", "metric", (F.col("event_time") + _hour()).alias("event_time"),
-        F.col("value").alias("_prev"),
-    )
-    with_prev = latest.join(previous, ["source_table", "city", "metric", "event_time"], "left")
-
-    # Run length of equal values ending at each reading, over consecutive hours.
-    day = day_of("event_time")
-    own = latest.withColumn("_bucket", day).withColumn("_own", F.lit(True))
-    halo = latest.withColumn("_bucket", F.date_add(day, 1)).withColumn("_own", F.lit(False))
+    # One window pass over (series, day) with the previous day as halo gives
+    # both the value one hour earlier and the run length of equal values.
     series = Window.partitionBy("source_table", "city", "metric", "_bucket").orderBy("event_time")
-    step = own.unionByName(halo).withColumn(
-        "_new_run",
-        (F.lag("value").over(series).isNull()
-         | (F.lag("value").over(series) != F.col("value"))
-         | (F.lag("event_time").over(series) != F.col("event_time") - _hour())).cast("int"),
+    prev_time, prev_value = F.lag("event_time").over(series), F.lag("value").over(series)
+    consecutive = prev_time == F.col("event_time") - _hour()
+    step = with_halo(latest).select(
+        "*",
+        F.when(consecutive, prev_value).alias("_prev"),
+        (prev_time.isNull() | ~consecutive | (prev_value != F.col("value"))).cast("int").alias("_new_run"),
     ).withColumn("_run_id", F.sum("_new_run").over(series.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = step.withColumn(
-        "_run_len", F.row_number().over(Window.partitionBy("source_table", "city", "metric", "_bucket", "_run_id")
-                                        .orderBy("event_time"))
-    ).where("_own").select("source_table", "city", "metric", "event_time", "_run_len")
+    run = Window.partitionBy("source_table", "city", "metric", "_bucket", "_run_id").orderBy("event_time")
+    flagged = step.withColumn("_run_len", F.row_number().over(run)).where("_own")
 
-    flagged = with_prev.join(runs, ["source_table", "city", "metric", "event_time"], "left")
     metric = F.col("metric")
     lo, hi = _lookup(VALID_RANGE, metric, 0), _lookup(VALID_RANGE, metric, 1)
     jump = F.abs(F.col("value") - F.col("_prev"))

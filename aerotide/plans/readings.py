@@ -321,6 +321,20 @@ FROM ({_LATEST_PM25_SQL}) GROUP BY 1, 2
 """
 
 
+def with_halo(df: DataFrame) -> DataFrame:
+    """Each row twice: in its own UTC day (``_own``) and as halo of the next day.
+
+    ``_bucket`` is the day a copy belongs to. One pass over the input emits
+    both copies, so windows over (key, ``_bucket``) see the previous day too.
+    """
+    day = day_of("event_time")
+    copies = F.array(
+        F.struct(day.alias("_bucket"), F.lit(True).alias("_own")),
+        F.struct(F.date_add(day, 1).alias("_bucket"), F.lit(False).alias("_own")),
+    )
+    return df.select("*", F.inline(copies))
+
+
 def rolling_24h_pm25_of(air: DataFrame) -> DataFrame:
     """Trailing 24-hour mean PM2.5 at every reported city-hour.
 
@@ -329,16 +343,13 @@ def rolling_24h_pm25_of(air: DataFrame) -> DataFrame:
     every frame is complete while no window partition spans more than two
     days of one city: a city with a large share of the rows is split by day.
     """
-    latest = _latest_pm25(air).withColumn("_day", day_of("event_time"))
-    own = latest.withColumn("_bucket", F.col("_day")).withColumn("_own", F.lit(True))
-    halo = latest.withColumn("_bucket", F.date_add("_day", 1)).withColumn("_own", F.lit(False))
     frame = (
         Window.partitionBy("city", "_bucket")
         .orderBy(F.unix_micros("event_time"))
         .rangeBetween(-(MICROS_PER_DAY - 1), 0)
     )
     return (
-        own.unionByName(halo)
+        with_halo(_latest_pm25(air))
         .select(
             "city", "event_time", F.col("value").alias("pm2_5"), "_own",
             F.avg("value").over(frame).alias("mean_24h"),
