@@ -247,13 +247,15 @@ def approx_heavy_hitter_cities_of(hourly: DataFrame, share: float = HEAVY_HITTER
     """Cities holding at least ``share`` of the rows, with their row counts.
 
     Counting per city is one partial aggregate whose output has one row per
-    city, so the counts are exact at no more cost than a sketch; the total is
-    summed over that small per-city table.
+    city, so the counts are exact at no more cost than a sketch. The table
+    total is a one-row aggregate of those counts, joined back by a constant
+    key as a broadcast of a single row.
     """
     per_city = hourly.groupBy("city").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    everything = Window.partitionBy()
+    total = per_city.agg(F.sum("estimated_rows").alias("_total")).withColumn("_k", F.lit(1))
     return (
-        per_city.withColumn("_total", F.sum("estimated_rows").over(everything))
+        per_city.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
         .where(F.col("estimated_rows") >= F.lit(share) * F.col("_total"))
         .select("city", F.col("estimated_rows").cast("bigint"))
     )

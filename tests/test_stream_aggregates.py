@@ -78,3 +78,28 @@ def test_merge_is_idempotent_per_batch(spark, tmp_path):
     merge_batch(spark, b1, 1, path, spec)  # a re-run of batch 1 changes nothing
     got = read_result(spark, path, spec, partial_schema(spark, b0, spec))
     assert sorted(rows_of_spark(got)) == [(1, 1, 7.0, 3), (2, 2, 5.0, 1), (3, 3, 1.0, 1)]
+
+
+def test_restart_counts_nothing_twice(spark, small_dir, tmp_path):
+    from aerotide.sources.topic import topic_stream
+
+    topics_ = ("hourly_weather_raw",)
+    spec = MergedAggregate(keys=("topic",), partition="topic",
+                           partials={"n": (F.lit(1).cast("bigint"), "sum")},
+                           finish=lambda t: t.select("topic", "n"))
+
+    def prepare(batch):
+        return messages.decode(batch, topics=topics_)
+
+    from aerotide.streaming.merge import run_merged
+    log_dir = str(tmp_path / "log")
+    log = spark.read.parquet(f"{small_dir}/topic_messages.parquet")
+    log.where("partition < 2").coalesce(1).write.parquet(log_dir)
+    path, cp = str(tmp_path / "res"), str(tmp_path / "cp")
+    run_merged(spark, topic_stream(spark, log_dir, topics_), prepare, spec, path, cp)
+    log.where("partition >= 2").coalesce(1).write.mode("append").parquet(log_dir)
+    run_merged(spark, topic_stream(spark, log_dir, topics_), prepare, spec, path, cp)
+    run_merged(spark, topic_stream(spark, log_dir, topics_), prepare, spec, path, cp)
+    sample = prepare(spark.createDataFrame([], log.schema))
+    got = rows_of_spark(read_result(spark, path, spec, partial_schema(spark, sample, spec)))
+    assert got == [("hourly_weather_raw", messages.decode(log, topics=topics_).count())]
