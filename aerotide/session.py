@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
-# (partition coalescing and skew-join splitting), and microsecond Parquet
-# timestamps so that row-group statistics can skip data on time filters.
+# (partition coalescing and skew-join splitting), microsecond Parquet
+# timestamps so that row-group statistics can skip data on time filters, and
+# JSON objects with a repeated key read as objects (the last value wins).
 SESSION_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -101,6 +101,7 @@ def test_made_up_messages_get_one_reason_each(spark):
         (enc(dict(ok, ingested_at="yesterday")), "bad_time"),
         (enc(dict(ok, value="1.5")), "bad_value"),
         (enc(dict(ok, latitude=True)), "bad_value"),
+        (enc(ok)[:-1] + b', "city": "B"}', None),
     ]
     df = spark.createDataFrame(
         [("hourly_weather_raw", 0, i, None, v) for i, (v, _) in enumerate(cases)],
@@ -113,6 +114,7 @@ def test_made_up_messages_get_one_reason_each(spark):
     assert decoded[0]["event_time"] == dt.datetime(2026, 1, 1, 6, 0)
     assert decoded[0]["ingested_at"] == dt.datetime(2026, 1, 1, 3, 30, 0, 123456)
     assert decoded[0]["unit"] is None
+    assert decoded[len(cases) - 1]["city"] == "B"
 
 
 def test_encode_round_trip(spark, table_dir):
