@@ -10,6 +10,7 @@ write has succeeded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +24,13 @@ from aerotide.sinks import tables, topic_log
 from aerotide.sources.tables import read_table
 from aerotide.specs import FeedSpec, feed_specs
 
+# Columns and types of a wire record, as published.
+WIRE_TYPES = (
+    ("event_time", "string"), ("city", "string"), ("latitude", "double"), ("longitude", "double"),
+    ("domain", "string"), ("metric", "string"), ("value", "double"), ("unit", "string"), ("source", "string"),
+    ("ingested_at", "string"), ("run_id", "string"),
+)
+
 MANIFEST_SCHEMA = "pipeline string, run_id string, shard int, expected_count bigint, produced_at timestamp"
 
 
@@ -39,15 +47,39 @@ class PublishTargets:
         return PublishTargets(f"{root}/topic_log", f"{root}/payload_quarantine", f"{root}/run_manifest")
 
 
+Parser = Callable[[DataFrame, FeedSpec], DataFrame]
+
+
+def checked_records(records: DataFrame) -> DataFrame:
+    """Records from a custom parser, checked against the wire record's columns and types."""
+    expected = dict(WIRE_TYPES)
+    actual = dict(records.dtypes)
+    missing = [c for c in expected if c not in actual]
+    wrong = [c for c in expected if c in actual and actual[c] != expected[c]]
+    if missing or wrong:
+        raise ValueError(f"parser output lacks {missing} or has wrong types for {wrong}; expected {expected}")
+    return records
+
+
 def publish_feed(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, targets: PublishTargets,
-                 partitions: int = topic_log.DEFAULT_PARTITIONS) -> DataFrame:
-    """Publish one feed's landed responses; returns produced counts per (pipeline, run_id)."""
+                 partitions: int = topic_log.DEFAULT_PARTITIONS, parser: Parser | None = None) -> DataFrame:
+    """Publish one feed's landed responses; returns produced counts per (pipeline, run_id).
+
+    ``parser`` replaces the spec-driven flattening for a feed whose responses
+    have another shape: a function of (accepted payloads, spec) returning
+    wire records (with ``payload_id`` optional), checked before publishing.
+    """
     parsed = flatten.parse(payloads, spec)
     tables.append(
         parsed.where(F.col("reason").isNotNull()).select("payload_id", "pipeline", "run_id", "reason"),
         targets.quarantine,
     )
-    records = flatten.records(payloads, spec, with_index=False).withColumn("_run_id", F.col("run_id"))
+    if parser is None:
+        records = flatten.records(payloads, spec, with_index=False)
+    else:
+        accepted = parsed.where(F.col("reason").isNull()).select(*payloads.columns)
+        records = checked_records(parser(accepted, spec))
+    records = records.withColumn("_run_id", F.col("run_id"))
     encoded = messages.encode(records).withColumn(
         "partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -82,7 +114,7 @@ def produced_counts(spark: SparkSession, targets: PublishTargets, pipeline: str)
 
 
 def publish_any_feed(spark: SparkSession, base: str, pipeline: str = "hourly_weather_pipeline",
-                     targets: PublishTargets | None = None) -> DataFrame:
+                     targets: PublishTargets | None = None, parser: Parser | None = None) -> DataFrame:
     """Publish the landed responses of any feed described by its spec rows.
 
     An unknown pipeline name raises :class:`aerotide.specs.UnknownFeed`.
@@ -91,7 +123,7 @@ def publish_any_feed(spark: SparkSession, base: str, pipeline: str = "hourly_wea
     """
     spec = feed_specs(read_table(spark, base, "feed_metrics")).get(pipeline)
     targets = targets or PublishTargets.under(new_work_dir(spark, f"publish-{spec.lake_suffix}"))
-    return publish_feed(spark, read_table(spark, base, "payloads"), spec, targets)
+    return publish_feed(spark, read_table(spark, base, "payloads"), spec, targets, parser=parser)
 
 
 def publish_hourly_weather(spark: SparkSession, base: str) -> DataFrame:

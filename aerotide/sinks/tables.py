@@ -12,11 +12,12 @@ def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
 
     Rewriting the same rows again leaves one copy, which makes a retried
-    write idempotent.
+    write idempotent. ``fmt`` may name another file format with dynamic
+    partition overwrite, such as ``delta`` when its package is installed.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).save(path))

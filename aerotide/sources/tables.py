@@ -27,3 +27,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """
     configure(spark)
     return spark.read.parquet(table_path(base, name))
+
+
+FEED_TABLES = (
+    "locations", "feed_metrics", "payloads", "topic_messages", "run_manifest",
+    "current_weather_metrics", "hourly_weather_metrics", "air_quality_metrics", "hourly_weather_lake",
+)
+
+
+def register_views(spark: SparkSession, base: str, names: tuple[str, ...] = FEED_TABLES) -> list[str]:
+    """Register each table under ``base`` as a temporary view of its own name.
+
+    Dashboard SQL can then run unchanged through ``spark.sql``, for example
+    ``SELECT city, avg(value) FROM hourly_weather_metrics GROUP BY city``.
+    """
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)
+    return list(names)

@@ -59,3 +59,36 @@ def test_quarantine_written(spark, tmp_path):
     expected = pl.payload_quarantine(spark, base).where("pipeline = 'air_quality_pipeline'")
     assert_same_rows(rows_of_spark(written), rows_of_spark(expected))
     assert pq.read_table(f"{base}/payloads.parquet").num_rows > 0
+
+
+def test_custom_parser_is_checked_and_published(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    def first_cell_only(accepted, spec):
+        # A made-up parser for another response shape: one record per payload.
+        return accepted.select(
+            F.lit("2026-01-01T00:00").alias("event_time"), "city", "latitude", "longitude",
+            F.lit(spec.domain).alias("domain"), F.lit("probe").alias("metric"), F.lit(1.0).alias("value"),
+            F.lit("").alias("unit"), F.lit(spec.source).alias("source"), "ingested_at", "run_id")
+
+    targets = pub.PublishTargets.under(str(tmp_path / "custom"))
+    counts = rows_of_spark(pub.publish_any_feed(spark, small_dir, "air_quality_pipeline", targets, first_cell_only))
+    log = topic_log.read_log(spark, targets.topic_log)
+    assert log.count() == sum(r[2] for r in counts) > 0
+    assert messages.decode(log, topics=("air_quality_raw",)).where("metric = 'probe'").count() == log.count()
+
+    def broken(accepted, spec):
+        return accepted.select("city")
+
+    try:
+        pub.publish_any_feed(spark, small_dir, "air_quality_pipeline", pub.PublishTargets.under(str(tmp_path / "b")),
+                             broken)
+    except ValueError:
+        return
+    raise AssertionError("a parser with the wrong output must be refused")
+
+
+def test_register_views(spark, small_dir):
+    from aerotide.sources.tables import register_views
+    register_views(spark, small_dir)
+    assert spark.sql("SELECT count(*) FROM hourly_weather_metrics").collect()[0][0] > 0
