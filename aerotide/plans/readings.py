@@ -413,48 +413,54 @@ SELECT * FROM r WHERE rank <= 10
 def hourly_gap_fill_of(hourly: DataFrame) -> DataFrame:
     """Every hour of each (city, metric) series, carrying the last value into gaps.
 
-    The hour grid is generated per day (a short array of days per series,
-    then at most 24 hours per day), and the carried value is resolved in two
-    levels: the last value before each day comes from a window over the
-    series' days, and filling inside a day is a window over at most 24 rows.
-    No window partition holds a whole series' hours.
+    The latest versions are read once and summarised per series and day: the
+    day's readings as a sorted array (one per hour, so at most 24 entries).
+    A window over each series' reading days (one row per day, never one per
+    reading) supplies the value carried in from the previous reading day, the
+    next reading day and the series' first and last hour. Each reading day
+    then expands to itself and the empty days up to the next reading day, and
+    each of those days to its hours, filled from the day's array. No task
+    holds a whole series' hours.
     """
     latest = latest_versions(hourly).where(_not_nan()).select(
         "city", "metric", "event_time", F.col("value").cast("double").alias("value")
     )
-    span = latest.groupBy("city", "metric").agg(
-        F.min("event_time").alias("_first"), F.max("event_time").alias("_last")
-    )
-    days = span.select(
-        "city", "metric", "_first", "_last",
-        F.explode(F.sequence(F.to_date("_first"), F.to_date("_last"))).alias("day"),
-    )
-    day_start = F.col("day").cast("timestamp")
+    per_day = latest.groupBy("city", "metric", day_of("event_time").alias("day")).agg(
+        F.array_sort(F.collect_list(F.struct("event_time", "value"))).alias("_readings")
+    )
+    series = Window.partitionBy("city", "metric").orderBy("day")
+    whole = Window.partitionBy("city", "metric")
+    last_of_day = F.element_at(F.col("_readings"), -1)
+    days = per_day.select(
+        "city", "metric", "day", "_readings",
+        F.lag(last_of_day.getField("value")).over(series).alias("_carry_in"),
+        F.lead("day").over(series).alias("_next_day"),
+        F.min(F.col("_readings")[0].getField("event_time")).over(whole).alias("_first"),
+        F.max(last_of_day.getField("event_time")).over(whole).alias("_last"),
+    ).select(
+        "*",
+        F.explode(F.sequence(F.col("day"), F.coalesce(F.date_sub("_next_day", 1), F.col("day")))).alias("_grid_day"),
+    )
+    own_day = F.col("_grid_day") == F.col("day")
+    day_start = F.col("_grid_day").cast("timestamp")
     first_whole_hour = F.date_trunc("hour", F.col("_first") + F.expr("INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND"))
-    hour_lo = F.greatest(first_whole_hour, day_start)
-    hour_hi = F.least(F.col("_last"), day_start + F.expr("INTERVAL 23 HOURS"))
-    grid = days.select(
-        "city", "metric", "day",
-        F.explode(F.sequence(hour_lo, hour_hi, F.expr("INTERVAL 1 HOUR"))).alias("event_time"),
-    )
-    present = latest.withColumn("day", day_of("event_time"))
-    filled_grid = grid.join(present, ["city", "metric", "day", "event_time"], "left")
-
-    day_last = present.groupBy("city", "metric", "day").agg(
-        F.max_by("value", "event_time").alias("_day_last")
-    )
-    series_days = days.select("city", "metric", "day").join(day_last, ["city", "metric", "day"], "left")
-    before = Window.partitionBy("city", "metric").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = series_days.select(
-        "city", "metric", "day", F.last("_day_last", ignorenulls=True).over(before).alias("_carry")
-    )
-    within = Window.partitionBy("city", "metric", "day").orderBy("event_time").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return filled_grid.join(carry, ["city", "metric", "day"], "left").select(
-        "city", "metric", "event_time",
-        F.coalesce(F.last("value", ignorenulls=True).over(within), F.col("_carry")).alias("value"),
-        F.col("value").isNull().alias("filled"),
+    hours = F.sequence(
+        F.greatest(first_whole_hour, day_start),
+        F.least(F.col("_last"), day_start + F.expr("INTERVAL 23 HOURS")),
+        F.expr("INTERVAL 1 HOUR"),
+    )
+    readings = F.col("_readings")
+    day_last = last_of_day.getField("value")
+
+    def cell(h):
+        earlier = F.filter(readings, lambda r: r.getField("event_time") <= h)
+        present = F.exists(readings, lambda r: r.getField("event_time") == h)
+        value = F.when(own_day, F.coalesce(F.try_element_at(earlier, F.lit(-1)).getField("value"), F.col("_carry_in"))
+                       ).otherwise(day_last)
+        return F.struct(h.alias("event_time"), value.alias("value"), (~(own_day & present)).alias("filled"))
+
+    return days.select("city", "metric", F.inline(F.transform(hours, cell))).select(
+        "city", "metric", "event_time", "value", "filled"
     )
 
 
