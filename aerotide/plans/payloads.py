@@ -11,7 +11,7 @@ from aerotide.specs import feed_specs
 
 def flatten_feed(spark: SparkSession, base: str, pipeline: str) -> DataFrame:
     """Records of one feed's landed responses, as its spec rows describe them."""
-    spec = feed_specs(read_table(spark, base, "feed_metrics")).get(pipeline)
+    spec = feed_specs(read_table(spark, base, "feed_metrics")).require(pipeline)
     return flatten.records(read_table(spark, base, "payloads"), spec)
 
 

@@ -121,7 +121,7 @@ def publish_any_feed(spark: SparkSession, base: str, pipeline: str = "hourly_wea
     Without ``targets``, the job writes under a fresh folder in the session's
     shared folder.
     """
-    spec = feed_specs(read_table(spark, base, "feed_metrics")).get(pipeline)
+    spec = feed_specs(read_table(spark, base, "feed_metrics")).require(pipeline)
     targets = targets or PublishTargets.under(new_work_dir(spark, f"publish-{spec.lake_suffix}"))
     return publish_feed(spark, read_table(spark, base, "payloads"), spec, targets, parser=parser)
 

@@ -44,7 +44,7 @@ REPLAY_RUN_ID = "scheduled__2026-01-30T00:00:00+00:00"
 
 def run_replay(spark: SparkSession, base: str, pipeline: str = REPLAY_PIPELINE,
                run_id: str = REPLAY_RUN_ID) -> DataFrame:
-    spec = feed_specs(read_table(spark, base, "feed_metrics")).get(pipeline)
+    spec = feed_specs(read_table(spark, base, "feed_metrics")).require(pipeline)
     return run_replay_of(read_table(spark, base, "topic_messages"), spec.topic, run_id)
 
 

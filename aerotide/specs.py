@@ -50,7 +50,8 @@ class UnknownFeed(KeyError):
 
 
 class FeedSpecs(dict):
-    def get(self, pipeline: str) -> FeedSpec:  # type: ignore[override]
+    def require(self, pipeline: str) -> FeedSpec:
+        """The spec of ``pipeline``; an unknown name raises :class:`UnknownFeed`."""
         if pipeline not in self:
             raise UnknownFeed(f"no feed_metrics rows for pipeline {pipeline!r}")
         return self[pipeline]

@@ -137,7 +137,7 @@ def test_made_up_payloads(spark, small_dir):
     df = spark.createDataFrame(rows, "payload_id bigint, pipeline string, run_id string, location_id bigint, "
                                      "city string, latitude double, longitude double, ingested_at string, "
                                      "http_status int, body string")
-    spec = feed_specs(spark.read.parquet(f"{small_dir}/feed_metrics.parquet")).get("hourly_weather_pipeline")
+    spec = feed_specs(spark.read.parquet(f"{small_dir}/feed_metrics.parquet")).require("hourly_weather_pipeline")
     reasons = {r["payload_id"]: r["reason"] for r in flatten.rejects(df, spec).collect()}
     assert reasons == {5: "bad_value", 6: "null_time", 9: "http_status", 10: "not_json"}
     got = {(r["payload_id"], r["time_index"], r["metric"]): (r["value"], r["unit"])
