@@ -123,19 +123,28 @@ def records(payloads: DataFrame, spec: FeedSpec, with_index: bool = True) -> Dat
         flat = p.where(time_ok).select(*carry, F.col("_time").alias("event_time"), F.inline(cells))
         index_cols = []
     else:
-        per_field_units = {api: _unit(F.col("_units"), api) for api, _ in spec.fields}
-        p = p.withColumns({f"_u_{api}": u for api, u in per_field_units.items()})
+        # Zip the time axis with the series first, so each exploded row holds
+        # only its own cells instead of every series in full. Series are
+        # coalesced to empty arrays (a null input would null the zip) and the
+        # zip, padded to the longest series, is cut back to the time axis.
+        empty = F.array().cast("array<variant>")
+        p = p.withColumns({
+            **{f"_u_{api}": _unit(F.col("_units"), api) for api, _ in spec.fields},
+            "t": F.coalesce(F.col("_times"), empty),
+            **{f"c{k}": F.coalesce(F.col(f"_s_{api}"), empty) for k, (api, _) in enumerate(spec.fields)},
+        })
+        zipped = F.arrays_zip(F.col("t"), *[F.col(f"c{k}") for k in range(len(spec.fields))])
         exploded = p.select(
-            *carry, *[F.col(f"_s_{api}") for api, _ in spec.fields], *[F.col(f"_u_{api}") for api, _ in spec.fields],
-            F.posexplode(F.col("_times")).alias("time_index", "_t"),
-        )
+            *carry, *[F.col(f"_u_{api}") for api, _ in spec.fields], F.size("t").alias("_n"),
+            F.posexplode(zipped).alias("time_index", "_cells"),
+        ).where(F.col("time_index") < F.col("_n"))
         cells = F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.get(F.col(f"_s_{api}"), F.col("time_index")).alias("cell"),
+            F.struct(F.lit(m).alias("metric"), F.col("_cells").getField(f"c{k}").alias("cell"),
                      F.col(f"_u_{api}").alias("unit"))
-            for api, m in spec.fields
+            for k, (api, m) in enumerate(spec.fields)
         ]).cast(f"array<{cell_type}>")
-        flat = exploded.select(*carry, F.col("time_index").cast("int"), jv.as_string(F.col("_t")).alias("event_time"),
-                               F.inline(cells))
+        flat = exploded.select(*carry, F.col("time_index").cast("int"),
+                               jv.as_string(F.col("_cells").getField("t")).alias("event_time"), F.inline(cells))
         index_cols = ["time_index"] if with_index else []
     out = flat.where(_has_value(F.col("cell"))).select(
         "payload_id", *index_cols, "event_time", "city", "latitude", "longitude",

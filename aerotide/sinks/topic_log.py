@@ -10,7 +10,9 @@ stays in one partition, in order), and offsets are unique and increasing per
 partition: each append starts above the largest offset already in the log
 and adds ``monotonically_increasing_id()``, which is computed per task with no
 shuffle or global numbering. Offsets may skip values, as they may in a real
-log.
+log. The next free offset of each topic is kept in a small table inside the
+log folder (``_offsets``, which readers of the log skip), so an append never
+scans the log itself.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 TOPIC_LOG_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
+OFFSETS_SCHEMA = "topic string, next_offset bigint"
+
 DEFAULT_PARTITIONS = 4
 
 
@@ -56,8 +60,12 @@ def publish(
         (messages.select("key", "value").withColumn("topic", F.lit(topic))
          .write.format("kafka").options(**(options or {})).save())
         return
-    existing = read_log(spark, path).where(F.col("topic") == topic).agg(F.max("offset")).collect()[0][0]
-    base = (existing + 1) if existing is not None else 0
+    marks = f"{path.rstrip('/')}/_offsets"
+    base = 0
+    if _exists(spark, marks):
+        found = (spark.read.schema(OFFSETS_SCHEMA).parquet(marks).where(F.col("topic") == topic)
+                 .agg(F.max("next_offset")).collect()[0][0])
+        base = found or 0
     out = messages.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
@@ -66,3 +74,9 @@ def publish(
         F.current_timestamp().alias("timestamp"),
     )
     out.write.mode("append").parquet(path)
+    # The next append starts above everything written now; read back the
+    # largest offset of the files just written (one row, from this append).
+    written = spark.read.schema(TOPIC_LOG_SCHEMA).parquet(path).where(
+        (F.col("topic") == topic) & (F.col("offset") >= F.lit(base))).agg(F.max("offset")).collect()[0][0]
+    if written is not None:
+        spark.createDataFrame([(topic, int(written) + 1)], OFFSETS_SCHEMA).write.mode("append").parquet(marks)

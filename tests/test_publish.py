@@ -92,3 +92,13 @@ def test_register_views(spark, small_dir):
     from aerotide.sources.tables import register_views
     register_views(spark, small_dir)
     assert spark.sql("SELECT count(*) FROM hourly_weather_metrics").collect()[0][0] > 0
+
+
+def test_second_publish_continues_offsets(spark, small_dir, tmp_path):
+    targets = pub.PublishTargets.under(str(tmp_path / "twice"))
+    pub.publish_any_feed(spark, small_dir, "current_weather_pipeline", targets)
+    first = topic_log.read_log(spark, targets.topic_log).agg({"offset": "max"}).collect()[0][0]
+    pub.publish_any_feed(spark, small_dir, "current_weather_pipeline", targets)
+    log = topic_log.read_log(spark, targets.topic_log)
+    assert log.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
+    assert log.where(f"offset > {first}").count() == log.count() / 2
