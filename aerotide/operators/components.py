@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotide.session import ensure_checkpoint_dir
+from aerotide.session import ensure_checkpoint_dir, materialize
 
 MAX_ROUNDS = 100
 
@@ -27,18 +27,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = materialize(vertices.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
         offered = both.join(labels, both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
+        updated = materialize(labels.join(best, "id", "left").select(
             "id",
             F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
             (F.col("offer") < F.col("component")).alias("_changed"),
-        ).checkpoint()
+        ))
         changed = updated.where(F.col("_changed")).count()
         labels = updated.drop("_changed")
         if changed == 0:

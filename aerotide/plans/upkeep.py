@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotide.functions import month_key
-from aerotide.session import ensure_checkpoint_dir
+from aerotide.session import ensure_checkpoint_dir, materialize
 
 # Retention cutoff and lake-archive cutoff used for the bundled tables.
 RETENTION_CUTOFF = "2025-07-15 00:00:00"
@@ -96,9 +96,9 @@ def apply_retention(spark: SparkSession, table: str, cutoff: str = RETENTION_CUT
     if not boundary or (cut.day == 1 and cut.time() == dt.time(0)):
         return
     current = spark.table(table)
-    kept = current.where(
+    kept = materialize(current.where(
         (F.col("event_month") == cut_month) & (F.col("event_time") >= F.lit(str(cutoff)).cast("timestamp"))
-    ).checkpoint()
+    ))
     kept_specs = {tuple(sorted(s.items())) for s in partitions_of(kept, [k for k in boundary[0]])}
     _overwrite_partitions(kept, table, current.columns)
     drop_partitions(spark, table, [s for s in boundary if tuple(sorted(s.items())) not in kept_specs])
@@ -137,7 +137,7 @@ def compact_lake(
          .select(*spark.table(archive).columns)
          .write.insertInto(archive))
     touched = old.select(*part_cols).distinct()
-    remaining = table.join(touched, part_cols, "left_semi").where(F.col("event_time") >= bound).checkpoint()
+    remaining = materialize(table.join(touched, part_cols, "left_semi").where(F.col("event_time") >= bound))
     touched_specs = partitions_of(touched, part_cols)
     kept = {tuple(sorted(s.items())) for s in partitions_of(remaining, part_cols)}
     live_specs = [s for s in partitions(spark, live)]

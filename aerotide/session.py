@@ -65,3 +65,21 @@ def work_database(spark: SparkSession, name: str = "aerotide_work") -> str:
     location = f"{shared_dir(spark).rstrip('/')}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    The rows are persisted for the duration of the checkpoint so the plan is
+    computed once (a reliable checkpoint otherwise recomputes it to write the
+    files), then released; the returned DataFrame reads the written files and
+    survives the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotide.session import ensure_checkpoint_dir
+from aerotide.session import ensure_checkpoint_dir, materialize
 
 SCHEMA = ("city string, event_time timestamp, metric string, value float, unit string, ingested_at timestamp, "
           "source_table string, _day date")
@@ -52,7 +52,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, source_table: st
     )
     if _exists(spark, path):
         # The merge reads the partitions it replaces; cut that lineage first.
-        merged = merged.checkpoint()
+        merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(path))
 
 

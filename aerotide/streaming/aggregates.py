@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerotide.functions import day_of
 from aerotide.operators import messages
 from aerotide.session import new_work_dir
+from aerotide.sinks.tables import replace_partitions
 from aerotide.sources.tables import read_table, table_path
 from aerotide.sources.topic import split_table_path, topic_stream
 from aerotide.specs import topic_pipelines
@@ -213,8 +214,6 @@ def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rejected messages of all feed topics, routed to a quarantine table as they arrive."""
-    from aerotide.sinks.tables import replace_partitions
-
     topics = messages.FEED_TOPICS
     root = new_work_dir(spark, "stream-quarantine")
     path = f"{root}/quarantine"
@@ -231,3 +230,27 @@ def stream_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.schema("topic string, partition int, offset bigint, reason string, raw_value binary, "
                              "batch_id bigint").parquet(path).drop("batch_id")
+
+
+# ------------------------------------------------------------ wide pivot
+
+
+def stream_hourly_weather_wide(spark: SparkSession, base: str) -> DataFrame:
+    """One row per city and hour with each weather metric's latest value, from the topic.
+
+    Values are narrowed to float as the serving table stores them; a re-sent
+    hour replaces an older version of a metric however old the hour is.
+    """
+    topics = ("hourly_weather_raw",)
+    metrics = ("temperature_c", "humidity_pct", "wind_speed_kmh", "precipitation_mm", "surface_pressure_hpa")
+
+    def prepare(batch):
+        return (_decoded(batch, topics).where(F.col("metric").isin(*metrics))
+                .withColumn("_day", day_of("event_time")).withColumn("value", _narrow()))
+
+    spec = MergedAggregate(
+        keys=("_day", "city", "event_time"), partition="_day",
+        partials={f"_{m}": (F.when(F.col("metric") == m, F.struct("ingested_at", "value")), "max") for m in metrics},
+        finish=lambda t: t.select("city", "event_time", *[F.col(f"_{m}.value").alias(m) for m in metrics]),
+    )
+    return _run(spark, base, topics, prepare, spec, "stream-hourly-wide")

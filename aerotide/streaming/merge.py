@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotide.session import ensure_checkpoint_dir
+from aerotide.session import ensure_checkpoint_dir, materialize
 
 COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -52,7 +52,7 @@ def _reduce(df: DataFrame, spec: MergedAggregate, exprs: bool) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, spec: MergedAggregate) -> None:
     """Fold one micro-batch into the result table at ``path``."""
     ensure_checkpoint_dir(spark)
-    partial = _reduce(batch, spec, exprs=True).withColumn("_batch", F.lit(batch_id).cast("bigint")).checkpoint()
+    partial = materialize(_reduce(batch, spec, exprs=True).withColumn("_batch", F.lit(batch_id).cast("bigint")))
     touched = [r[0] for r in partial.select(spec.partition).distinct().collect()]
     if not touched:
         return
@@ -70,7 +70,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
                            spec, exprs=False)
     else:
         combined = partial.drop("_batch")
-    out = combined.withColumn("_batch", F.lit(batch_id).cast("bigint")).checkpoint()
+    out = materialize(combined.withColumn("_batch", F.lit(batch_id).cast("bigint")))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(spec.partition).parquet(path))
 

@@ -1,6 +1,5 @@
 import json
 
-from aerotide.plans import payloads as pl
 from aerotide.plans.publish import fetch_payloads_with, request_table
 from aerotide.sources.http import query_parameters
 
@@ -30,4 +29,3 @@ def test_query_parameters():
            "past_days": 3, "forecast_days": 1}
     assert query_parameters(req) == {"latitude": 1.5, "longitude": 2.5, "hourly": "pm2_5,pm10", "timezone": "UTC",
                                      "past_days": 3, "forecast_days": 1}
-    assert pl is not None

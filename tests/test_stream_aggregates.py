@@ -103,3 +103,11 @@ def test_restart_counts_nothing_twice(spark, small_dir, tmp_path):
     sample = prepare(spark.createDataFrame([], log.schema))
     got = rows_of_spark(read_result(spark, path, spec, partial_schema(spark, sample, spec)))
     assert got == [("hourly_weather_raw", messages.decode(log, topics=topics_).count())]
+
+
+def test_stream_hourly_weather_wide(spark, table_dir):
+    from aerotide.plans.readings import hourly_weather_wide_of
+
+    d = _decoded(spark, table_dir).where("topic = 'hourly_weather_raw'").withColumn("value", _f())
+    expected = hourly_weather_wide_of(d)
+    assert_same_rows(rows_of_spark(agg.stream_hourly_weather_wide(spark, table_dir)), rows_of_spark(expected))
