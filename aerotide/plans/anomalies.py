@@ -108,6 +108,7 @@ def sensor_anomaly_flags_of(hourly: DataFrame, air: DataFrame) -> DataFrame:
 
 
 def sensor_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Latest readings that look like sensor or feed faults, each with its first flag."""
     return sensor_anomaly_flags_of(
         read_table(spark, base, "hourly_weather_metrics"), read_table(spark, base, "air_quality_metrics")
     )

@@ -47,6 +47,7 @@ def duplicate_report_of(name: str, table: DataFrame) -> DataFrame:
 
 
 def duplicate_reading_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per long-format table: rows, distinct readings, exact duplicate rows, most copies of a reading."""
     return _union([duplicate_report_of(t, read_table(spark, base, t)) for t in LONG_FORMAT_TABLES])
 
 

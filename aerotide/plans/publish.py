@@ -128,14 +128,17 @@ def publish_any_feed(spark: SparkSession, base: str, pipeline: str = "hourly_wea
 
 
 def publish_hourly_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Publish hourly-weather records as keyed messages; produced count per run."""
     return publish_any_feed(spark, base, "hourly_weather_pipeline")
 
 
 def publish_air_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Publish air-quality records as keyed messages; produced count per run."""
     return publish_any_feed(spark, base, "air_quality_pipeline")
 
 
 def publish_current_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Publish current-weather snapshot records as keyed messages; produced count per run."""
     return publish_any_feed(spark, base, "current_weather_pipeline")
 
 
