@@ -43,18 +43,21 @@ def since(df: DataFrame, lower: F.Column) -> DataFrame:
 # ---------------------------------------------------------------- KPI cards
 
 
-def current_kpis_of(current: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+def current_kpis_of(current: DataFrame, as_of=REPORT_AS_OF, fill_empty: bool = False) -> DataFrame:
     """Per city, the largest temperature, humidity and wind speed since ``as_of`` minus a day.
 
     There is no upper bound, so forecast rows count. A city with only other
-    metrics still gets a row (all three null). NaN is the largest value.
+    metrics still gets a row (all three null, or 0.0 with ``fill_empty``, as
+    some SQL engines report an empty conditional maximum). NaN is the largest
+    value.
     """
     lower = _as_of_literal(as_of) - F.expr("INTERVAL 1 DAY")
     rows = since(current.select("event_time", "city", "metric", "value", *(
         ["event_month"] if "event_month" in current.columns else [])), lower)
 
     def largest(metric: str) -> F.Column:
-        return F.max(F.when(F.col("metric") == metric, F.col("value"))).cast("double").alias(metric)
+        top = F.max(F.when(F.col("metric") == metric, F.col("value"))).cast("double")
+        return (F.coalesce(top, F.lit(0.0)) if fill_empty else top).alias(metric)
 
     return (
         rows.groupBy("city")
@@ -175,17 +178,20 @@ def _mean_of(metric: str, name: str) -> F.Column:
     return F.avg(F.when(F.col("metric") == metric, F.col("value").cast("double"))).alias(name)
 
 
-def air_quality_heatmap_of(air: DataFrame) -> DataFrame:
+def air_quality_heatmap_of(air: DataFrame, fill_empty: bool = False) -> DataFrame:
     """Per UTC day and city, mean PM2.5 and mean ozone over all stored rows.
 
     One pass with conditional means: a metric filter would drop city-days that
-    hold only other pollutants, which the heat map still shows.
+    hold only other pollutants, which the heat map still shows. A mean with no
+    rows is null, or NaN with ``fill_empty``.
     """
-    return (
+    out = (
         air.groupBy(day_of("event_time").alias("day"), "city")
         .agg(_mean_of("pm2_5", "avg_pm2_5"), _mean_of("ozone", "avg_ozone"))
-        .orderBy(F.col("day").desc(), "city")
     )
+    if fill_empty:
+        out = out.fillna(float("nan"), subset=["avg_pm2_5", "avg_ozone"])
+    return out.orderBy(F.col("day").desc(), "city")
 
 
 def air_quality_heatmap(spark: SparkSession, base: str) -> DataFrame:

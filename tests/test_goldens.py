@@ -94,3 +94,14 @@ def test_dashboard_goldens(spark):
         (dt.datetime(2026, 1, 31, 22), "Tehran", 10.0)]
     assert [tuple(r) for r in d.air_quality_heatmap_of(air).collect()] == [
         (dt.date(2026, 2, 1), "Tehran", 30.0, None), (dt.date(2026, 1, 31), "Tehran", 15.0, 50.0)]
+
+
+def test_filled_empty_aggregates(spark):
+    import math
+
+    current = _serving(spark, [("Qom", "2026-02-02 06:00:00", "precipitation_mm", 1.0)])
+    assert [tuple(r) for r in d.current_kpis_of(current, "2026-02-01 12:00:00", fill_empty=True).collect()] == [
+        ("Qom", 0.0, 0.0, 0.0)]
+    air = _serving(spark, [("Tehran", "2026-02-01 00:00:00", "pm2_5", 30.0)])
+    row = d.air_quality_heatmap_of(air, fill_empty=True).collect()[0]
+    assert row["avg_pm2_5"] == 30.0 and math.isnan(row["avg_ozone"])
