@@ -74,3 +74,16 @@ def location_duplicate_groups_of(locations: DataFrame, degrees: float = SAME_PLA
 
 def location_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return location_duplicate_groups_of(read_table(spark, base, "locations"))
+
+
+LOCATION_REGISTRY_CHECK_SQL = r"""
+WITH n AS (
+  SELECT location_id, latitude, longitude,
+         lower(regexp_replace(nfc_normalize(city), '^\s+|\s+$', '', 'g')) AS normalized_city
+  FROM locations)
+SELECT location_id, normalized_city,
+  coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS valid_coordinates,
+  CASE WHEN min(location_id) OVER w < location_id THEN min(location_id) OVER w END AS duplicate_of
+FROM n
+WINDOW w AS (PARTITION BY normalized_city, latitude, longitude)
+"""

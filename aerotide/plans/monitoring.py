@@ -284,3 +284,13 @@ def approx_pm25_quantiles_of(air: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def approx_pm25_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx_pm25_quantiles_of(read_table(spark, base, "air_quality_metrics"))
+
+
+CITY_NAME_VARIANTS_SQL = r"""
+WITH n AS (
+  SELECT city, count(*) AS row_count,
+         lower(regexp_replace(nfc_normalize(city), '^\s+|\s+$', '', 'g')) AS normalized_city
+  FROM hourly_weather_metrics GROUP BY city)
+SELECT normalized_city, city, row_count, variants FROM (
+  SELECT *, count(*) OVER (PARTITION BY normalized_city) AS variants FROM n) WHERE variants >= 2
+"""

@@ -602,3 +602,51 @@ def upsert_latest_readings(spark: SparkSession, base: str, path: str | None = No
     latest_table.upsert(spark, path, serving, "serving")
     latest_table.upsert(spark, path, lake_in_serving_form(read_table(spark, base, "hourly_weather_lake")), "lake")
     return latest_table.read(spark, path)
+
+
+HOURLY_GAP_FILL_SQL = f"""
+WITH l AS (
+  SELECT city, metric, event_time, CAST(value AS DOUBLE) AS value
+  FROM ({_latest_sql('hourly_weather_metrics')}) WHERE NOT {_sql_nan('value')}),
+s AS (SELECT city, metric, min(event_time) AS f, max(event_time) AS t FROM l GROUP BY 1, 2),
+g AS (SELECT city, metric, unnest(generate_series(f, t, INTERVAL 1 HOUR)) AS event_time FROM s)
+SELECT g.city, g.metric, g.event_time,
+  last_value(l.value IGNORE NULLS) OVER (PARTITION BY g.city, g.metric ORDER BY g.event_time
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+  l.value IS NULL AS filled
+FROM g LEFT JOIN l ON g.city = l.city AND g.metric = l.metric AND g.event_time = l.event_time
+"""
+
+FORECAST_BIAS_CORRECTION_SQL = f"""
+WITH c AS (
+  SELECT city, event_time, metric, ingested_at, CAST(value AS DOUBLE) AS value
+  FROM hourly_weather_metrics WHERE NOT {_sql_nan('value')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, event_time, metric ORDER BY ingested_at DESC, value DESC) AS rn
+      FROM c),
+o AS (SELECT city, event_time, metric, value AS observed FROM r WHERE rn = 1 AND ingested_at >= event_time),
+p AS (SELECT c.metric, c.value AS f, o.observed AS o FROM c
+      JOIN o ON c.city = o.city AND c.event_time = o.event_time AND c.metric = o.metric
+      WHERE c.event_time > c.ingested_at),
+fit AS (
+  SELECT metric, count(*) AS pairs,
+    CASE WHEN var_pop(f) > 0 THEN regr_slope(o, f) END AS slope,
+    CASE WHEN var_pop(f) > 0 THEN regr_intercept(o, f) ELSE avg(o) END AS intercept
+  FROM p GROUP BY metric HAVING count(*) >= 2)
+SELECT p.metric, any_value(fit.pairs) AS pairs, any_value(fit.intercept) AS intercept, any_value(fit.slope) AS slope,
+  sqrt(avg((o - f) * (o - f))) AS rmse_before,
+  sqrt(avg((o - (fit.intercept + coalesce(fit.slope, 0) * f))
+           * (o - (fit.intercept + coalesce(fit.slope, 0) * f)))) AS rmse_after
+FROM p JOIN fit ON p.metric = fit.metric GROUP BY p.metric
+"""
+
+UPSERT_LATEST_READINGS_SQL = """
+WITH u AS (
+  SELECT city, event_time, metric, value, unit, ingested_at, 1 AS held, 'serving' AS source_table
+  FROM hourly_weather_metrics
+  UNION ALL
+  SELECT city, event_time, metric, CAST(value AS FLOAT), unit, date_trunc('second', ingested_at), 0, 'lake'
+  FROM hourly_weather_lake),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, event_time, metric
+          ORDER BY ingested_at DESC, value DESC, held DESC, unit DESC NULLS LAST, source_table DESC) AS rn FROM u)
+SELECT city, event_time, metric, value, unit, ingested_at, source_table FROM r WHERE rn = 1
+"""
