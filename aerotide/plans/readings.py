@@ -132,7 +132,8 @@ def _latest_wide(df: DataFrame, metrics) -> DataFrame:
         F.max(F.when(F.col("metric") == m, F.struct("ingested_at", "value"))).alias(f"_{m}")
         for m in metrics
     ]
-    grouped = df.where(F.col("metric").isin(*metrics)).groupBy("city", "event_time").agg(*aggs)
+    grouped = (df.where(F.col("metric").isin(*metrics)).repartition("city", "event_time")
+               .groupBy("city", "event_time").agg(*aggs))
     return grouped.select(
         "city", "event_time", *[F.col(f"_{m}.value").cast("double").alias(m) for m in metrics]
     )
