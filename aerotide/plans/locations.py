@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerotide.functions import normalize_city
 from aerotide.operators.components import connected_components
 from aerotide.sources.tables import read_table
+from aerotide.specs import feed_specs
 
 # Two entries denote the same place when their normalised names match and
 # both coordinates differ by at most this many degrees.
@@ -87,3 +88,55 @@ SELECT location_id, normalized_city,
 FROM n
 WINDOW w AS (PARTITION BY normalized_city, latitude, longitude)
 """
+
+
+# Reporting instant for coverage: a feed covers a place when it ingested a
+# reading for it within the day before this instant.
+COVERAGE_AS_OF = "2026-01-29 00:00:00"
+
+
+def feed_coverage_by_location_of(locations: DataFrame, serving: dict[str, DataFrame], specs: dict,
+                                 as_of=COVERAGE_AS_OF) -> DataFrame:
+    """Per active location and feed: its rows in the feed's serving table and whether it is current.
+
+    Serving rows carry the city name and the location's coordinates as
+    floats, so rows are matched to a location by normalised name and the
+    float-narrowed coordinates; places sharing a name are told apart by
+    position. Each serving table is first reduced to one row per (city,
+    latitude, longitude), so the name normalisation and the join see places,
+    not readings.
+    """
+    bound = F.lit(str(as_of)).cast("timestamp")
+    per_place = None
+    for table, rows in serving.items():
+        part = rows.groupBy("city", "latitude", "longitude").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.max("event_time").alias("last_event_time"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        ).withColumn("serving_table", F.lit(table))
+        per_place = part if per_place is None else per_place.unionByName(part)
+    per_place = per_place.withColumn("_name", normalize_city(F.col("city"))).groupBy(
+        "serving_table", "_name", "latitude", "longitude").agg(
+        F.sum("row_count").alias("row_count"), F.max("last_event_time").alias("last_event_time"),
+        F.max("last_ingested_at").alias("last_ingested_at"))
+    feeds = F.array(*[F.struct(F.lit(s.pipeline).alias("pipeline"), F.lit(s.serving_table).alias("serving_table"))
+                      for s in sorted(specs.values(), key=lambda s: s.pipeline)])
+    wanted = locations.where(F.col("active")).select(
+        "location_id", normalize_city(F.col("city")).alias("_name"),
+        F.col("latitude").cast("float").alias("latitude"), F.col("longitude").cast("float").alias("longitude"),
+        F.inline(feeds),
+    )
+    joined = wanted.join(per_place, ["serving_table", "_name", "latitude", "longitude"], "left")
+    return joined.select(
+        "location_id", "pipeline", "serving_table",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        "last_event_time", "last_ingested_at",
+        F.coalesce(F.col("last_ingested_at") >= bound - F.expr("INTERVAL 1 DAY"), F.lit(False)).alias("current"),
+    )
+
+
+def feed_coverage_by_location(spark: SparkSession, base: str, as_of=COVERAGE_AS_OF) -> DataFrame:
+    """Per active location and feed: rows held, newest times, and whether the feed is current."""
+    specs = feed_specs(read_table(spark, base, "feed_metrics"))
+    serving = {t: read_table(spark, base, t) for t in sorted({s.serving_table for s in specs.values()})}
+    return feed_coverage_by_location_of(read_table(spark, base, "locations"), serving, specs, as_of)

@@ -61,3 +61,30 @@ def test_duplicate_groups_chain(spark):
     df = spark.createDataFrame(rows, "location_id bigint, city string, latitude double, longitude double")
     got = sorted(rows_of_spark(loc.location_duplicate_groups_of(df)))
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 2), (6, 5, 2)]
+
+
+def test_feed_coverage_matches_python(spark, table_dir):
+    import datetime as dt
+
+    import numpy as np
+
+    locs = [r for r in pq.read_table(f"{table_dir}/locations.parquet").to_pylist() if r["active"]]
+    feeds = {r["pipeline"]: r["serving_table"] for r in pq.read_table(f"{table_dir}/feed_metrics.parquet").to_pylist()}
+    stats = {}
+    for table in set(feeds.values()):
+        t = pq.read_table(f"{table_dir}/{table}.parquet",
+                          columns=["city", "latitude", "longitude", "event_time", "ingested_at"]).to_pylist()
+        for r in t:
+            k = (table, _norm(r["city"]), r["latitude"], r["longitude"])
+            n, le, li = stats.get(k, (0, None, None))
+            et, it = r["event_time"].replace(tzinfo=None), r["ingested_at"].replace(tzinfo=None)
+            stats[k] = (n + 1, max(le, et) if le else et, max(li, it) if li else it)
+    bound = dt.datetime(2026, 1, 28)
+    expected = []
+    for place in locs:
+        for pipeline, table in feeds.items():
+            k = (table, _norm(place["city"]), float(np.float32(place["latitude"])),
+                 float(np.float32(place["longitude"])))
+            n, le, li = stats.get(k, (0, None, None))
+            expected.append((place["location_id"], pipeline, table, n, le, li, li is not None and li >= bound))
+    assert_same_rows(rows_of_spark(loc.feed_coverage_by_location(spark, table_dir)), expected)
