@@ -7,12 +7,13 @@ go to the larger value, with NaN counting as the largest (Spark's float
 ordering already does this).
 
 The choice is a grouped ``max`` over a struct whose leading fields are the
-ordering keys. Struct maxima run as sort-based aggregates, where a map-side
-partial pass costs a full sort of its own and saves little (most readings
-have few copies), so rows are hash-partitioned once on the reading key and
-aggregated there: one exchange and one sort. The key is fine-grained (a
-reading's rows are bounded by the fetches that covered it), so no partition
-grows with a popular city.
+ordering keys, run as a partial (map-side) aggregate followed by one hash
+exchange on the reading key. The map-side pass matters for skew: however
+many copies of one reading arrive (a reload storm, a stuck producer), each
+map task forwards at most one row per reading, so no reduce task receives a
+hot reading's copies. Hash-partitioning first and aggregating once is about
+twice as fast on well-spread data but would send every copy of a hot
+reading to one task, so it is not used.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def latest_versions(
     """One row per reading with the latest version's ``ingested_at`` and ``carry`` columns."""
     carry = [c for c in carry if c not in ("ingested_at", "value")]
     best = F.max(F.struct(F.col("ingested_at"), F.col("value"), *[F.col(c) for c in carry])).alias("_best")
-    return df.repartition(*key).groupBy(*key).agg(best).select(
+    return df.groupBy(*key).agg(best).select(
         *key,
         F.col("_best.ingested_at").alias("ingested_at"),
         F.col("_best.value").alias("value"),
@@ -44,12 +45,11 @@ def latest_versions(
 def latest_versions_with_counts(df: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
     """Latest versions plus ``versions`` (all rows) and ``distinct_ingests``.
 
-    Rows are combined per (reading, ingest), then per reading. Both groupings
-    are clustered by the one hash partitioning on the reading key, and the
-    second reuses the first's sort order, so the whole pick is one exchange
-    and one sort.
+    Two grouped aggregates, each combined map-side: rows are first combined
+    per (reading, ingest), which collapses repeated whole loads before any
+    shuffle, then per reading.
     """
-    per_ingest = df.repartition(*key).groupBy(*key, "ingested_at").agg(
+    per_ingest = df.groupBy(*key, "ingested_at").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(F.struct("value", "unit", "latitude", "longitude")).alias("_top"),
     )

@@ -33,12 +33,11 @@ def duplicate_report_of(name: str, table: DataFrame) -> DataFrame:
     """Rows, distinct readings, exact duplicate rows and the most copies of one reading.
 
     Whole rows are counted per distinct row (Spark's grouping treats NaN as
-    equal to NaN and null as equal to null), then per reading. Rows are
-    hash-partitioned once on the reading key, which already clusters both
-    groupings, so there is one shuffle; the key is fine-grained (a reading's
-    rows are its few fetches), so no partition grows with a popular city.
+    equal to NaN and null as equal to null), then per reading. Both are
+    partial aggregates, so exact copies collapse map-side before any shuffle
+    and a reading copied many times never lands whole in one task.
     """
-    per_row = table.repartition(*READING).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_reading = per_row.groupBy(*READING).agg(F.sum("_n").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
     return per_reading.agg(
         F.sum("_copies").cast("bigint").alias("row_count"),

@@ -132,8 +132,7 @@ def _latest_wide(df: DataFrame, metrics) -> DataFrame:
         F.max(F.when(F.col("metric") == m, F.struct("ingested_at", "value"))).alias(f"_{m}")
         for m in metrics
     ]
-    grouped = (df.where(F.col("metric").isin(*metrics)).repartition("city", "event_time")
-               .groupBy("city", "event_time").agg(*aggs))
+    grouped = df.where(F.col("metric").isin(*metrics)).groupBy("city", "event_time").agg(*aggs)
     return grouped.select(
         "city", "event_time", *[F.col(f"_{m}.value").cast("double").alias(m) for m in metrics]
     )
@@ -514,8 +513,11 @@ def forecast_bias_correction_of(hourly: DataFrame) -> DataFrame:
 
     A reading's observed value is its latest version when that version was
     fetched at or after the hour; every row fetched before its hour is a
-    forecast paired with it. The fit and both errors come from one grouped
-    aggregate of moments per metric.
+    forecast paired with it. Forecast rows are first counted per (reading,
+    value), so copies of a reading collapse map-side and the join sees one
+    weighted row per distinct forecast. The fit uses weighted moments taken
+    about the per-metric means (two passes over the weighted pairs), which
+    keeps them accurate for large values.
     """
     clean = hourly.where(_not_nan()).select(
         "city", "event_time", "metric", "ingested_at", F.col("value").cast("double").alias("value")
@@ -523,26 +525,33 @@ def forecast_bias_correction_of(hourly: DataFrame) -> DataFrame:
     observed = latest_versions(clean).where(F.col("ingested_at") >= F.col("event_time")).select(
         "city", "event_time", "metric", F.col("value").alias("observed")
     )
-    forecasts = clean.where(F.col("event_time") > F.col("ingested_at")).select(
+    forecasts = clean.where(F.col("event_time") > F.col("ingested_at")).groupBy(
         "city", "event_time", "metric", F.col("value").alias("forecast")
+    ).agg(F.count(F.lit(1)).alias("_w"))
+    pairs = forecasts.join(observed, ["city", "event_time", "metric"], "inner").select(
+        "metric", "forecast", "observed", F.col("_w").cast("double").alias("_w"))
+    w, f, o = F.col("_w"), F.col("forecast"), F.col("observed")
+    means = pairs.groupBy("metric").agg(
+        F.sum("_w").alias("_n"),
+        (F.sum(w * f) / F.sum("_w")).alias("_mf"),
+        (F.sum(w * o) / F.sum("_w")).alias("_mo"),
+        (F.sum(w * (o - f) * (o - f)) / F.sum("_w")).alias("_mse"),
+    ).where(F.col("_n") >= 2)
+    # One row per metric: a bounded table, broadcast to centre the pairs.
+    centred = pairs.join(F.broadcast(means), "metric").select(
+        "metric", "_n", "_mf", "_mo", "_mse", w.alias("w"),
+        (f - F.col("_mf")).alias("df"), (o - F.col("_mo")).alias("do"))
+    m = centred.groupBy("metric", "_n", "_mf", "_mo", "_mse").agg(
+        (F.sum(F.col("w") * F.col("df") * F.col("df")) / F.first("_n")).alias("_vf"),
+        (F.sum(F.col("w") * F.col("do") * F.col("do")) / F.first("_n")).alias("_vo"),
+        (F.sum(F.col("w") * F.col("df") * F.col("do")) / F.first("_n")).alias("_c"),
     )
-    pairs = forecasts.join(observed, ["city", "event_time", "metric"], "inner")
-    err = F.col("observed") - F.col("forecast")
-    m = pairs.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg("forecast").alias("_mf"),
-        F.avg("observed").alias("_mo"),
-        F.var_pop("forecast").alias("_vf"),
-        F.var_pop("observed").alias("_vo"),
-        F.covar_pop("forecast", "observed").alias("_c"),
-        F.avg(err * err).alias("_mse"),
-    ).where(F.col("pairs") >= 2)
     slope = F.when(F.col("_vf") > 0, F.col("_c") / F.col("_vf"))
     resid = F.when(
         F.col("_vf") > 0, F.col("_vo") - F.col("_c") * F.col("_c") / F.col("_vf")
     ).otherwise(F.col("_vo"))
     return m.select(
-        "metric", "pairs",
+        "metric", F.col("_n").cast("bigint").alias("pairs"),
         F.when(F.col("_vf") > 0, F.col("_mo") - slope * F.col("_mf")).otherwise(F.col("_mo")).alias("intercept"),
         slope.alias("slope"),
         F.sqrt("_mse").alias("rmse_before"),
