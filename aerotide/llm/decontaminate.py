@@ -25,8 +25,8 @@ from aerotide.llm.storage import row_key
 from aerotide.llm.text_arrays import slices, text_bytes
 from aerotide.sources.tables import read_table
 
-GRAM = 8
-EDIT_RATE = 0.1
+GRAM = 12
+EDIT_RATE = 0.07
 # Benchmark items are sent to the tasks in portions of so many bytes, one scan each.
 PORTION_BYTES = 4 << 20
 FILTER_BITS = 22
@@ -41,10 +41,14 @@ def normal(data: np.ndarray) -> np.ndarray:
 
 
 def grams(data: np.ndarray) -> np.ndarray:
-    """The ``GRAM`` bytes from each place on, as one integer."""
-    if len(data) < GRAM:
+    """A 64-bit code of the ``GRAM`` bytes from each place on."""
+    count = len(data) - GRAM + 1
+    if count <= 0:
         return np.zeros(0, np.uint64)
-    return np.ndarray((len(data) - GRAM + 1,), "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+    data = np.ascontiguousarray(data)
+    head = np.ndarray((count,), "<u8", data, strides=(1,))
+    tail = np.ndarray((count,), "<u4", data, offset=8, strides=(1,))
+    return head * np.uint64(0xD6E8FEB86659FD93) + tail * np.uint64(0x9E3779B97F4A7C15)
 
 
 def edit_budget(length: int, rate: float = EDIT_RATE) -> int:
@@ -158,7 +162,8 @@ def _scan(items: Items):
                     if match:
                         edits, first, last = match
                         key = (text, item, low + last - int(bounds[text]))
-                        found[key] = min(found.get(key, (edits, 0)), (edits, low + first - int(bounds[text])))
+                        start = low + first - int(bounds[text])
+                        found[key] = min(found.get(key, (edits, start)), (edits, start))
                 text = np.array([k[0] for k in found], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id").take(pa.array(text)), piece.column("doc").take(pa.array(text)),
@@ -176,7 +181,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float =
     ``text``; other columns are ignored. Returns one row for each place: doc_id,
     doc (a key of the row), item_id, first and last (byte range) and edits.
 
-    Null and empty texts contain nothing. Items under 8 bytes are too short to
+    Null and empty texts contain nothing. Items under 12 bytes are too short to
     tell and are left out; short items tolerate fewer edits than ``rate``.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
@@ -200,5 +205,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_
 
 
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
-    """Every place where a document contains a benchmark item, exactly or with up to 10 % edits."""
+    """Every place where a document contains a benchmark item, exactly or with up to 7 % edits."""
     return find_benchmark_passages(read_table(spark, base, "documents"), read_table(spark, base, "benchmark")).drop("doc")
