@@ -155,3 +155,9 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which documents pass the fixed rules and the rules of their language and source."""
     return judge_quality(read_table(spark, base, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that fail; all columns stay."""
+    kept = judge_quality(docs).where("kept").select(F.col("doc").alias("_doc"))
+    return docs.withColumn("_row", row_key()).join(kept, F.col("_row") == F.col("_doc"), "left_semi").select(*docs.columns)
