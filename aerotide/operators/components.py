@@ -1,11 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours, until
-no label changes. Each round is one join and one grouped ``min`` (a partial
-aggregate), so no vertex's neighbourhood is gathered in one place. The
-label table is checkpointed every round to keep the plan from growing; the
-driver only reads the number of changed labels.
+Every vertex points to a vertex with a smaller or equal id in its component,
+at first to itself. In each round a vertex, and the vertex it points to, take
+over the smallest pointer's pointer among the neighbours, and every vertex
+skips to where its own pointer points. Skipping doubles the distance that a
+label travels, so even a long chain needs few rounds. All steps are joins and
+grouped minima, so no vertex's neighbourhood is gathered in one place. The
+pointers are checkpointed every round to keep the plan from growing; the
+driver only reads the number of changed ones.
 """
 
 from __future__ import annotations
@@ -15,32 +17,25 @@ from pyspark.sql import functions as F
 
 from aerotide.session import ensure_checkpoint_dir, materialize
 
-MAX_ROUNDS = 100
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) where component is the smallest id reachable from id.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
     direction suffices).
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
     labels = materialize(vertices.select("id", F.col("id").alias("component")).distinct())
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = materialize(labels.join(best, "id", "left").select(
-            "id",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        ))
-        changed = updated.where(F.col("_changed")).count()
+    while True:
+        parents = labels.select(F.col("id").alias("component"), F.col("component").alias("offer"))
+        skips = labels.join(parents, "component").select("id", "component", "offer")
+        offered = both.join(skips.select(F.col("id").alias("dst"), "offer"), "dst").groupBy(F.col("src").alias("id")).agg(F.min("offer").alias("offer"))
+        raised = offered.join(labels, "id").select(F.col("component").alias("id"), "offer")
+        best = offered.unionByName(raised).unionByName(skips.select("id", "offer")).groupBy("id").agg(F.min("offer").alias("offer"))
+        updated = materialize(labels.join(best, "id").select(
+            "id", F.least("component", "offer").alias("component"), (F.col("offer") < F.col("component")).alias("_changed")))
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

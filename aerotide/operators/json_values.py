@@ -32,12 +32,20 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def parse_json_text(text: Column) -> Column:
-    """VARIANT of ``text``; NULL when it is not JSON (bare NaN tokens allowed)."""
+    """VARIANT of ``text``; NULL when it is not one JSON value (bare NaN tokens allowed).
+
+    The parser stops after the first value, so the text is parsed as a field
+    with another one behind it: anything after the value then breaks the
+    object or adds to its fields.
+    """
     retry = F.regexp_replace(text, _BARE_NAN, _NAN_REPLACEMENT)
-    return F.coalesce(
-        F.try_parse_json(text),
-        F.when(text.contains("NaN"), F.try_parse_json(retry)),
-    )
+
+    def framed(body: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit(',"end":1}')))
+
+    frame = F.coalesce(framed(text), F.when(text.contains("NaN"), framed(retry)))
+    return F.transform(F.array(frame), lambda f: F.when(
+        F.size(F.try_variant_get(f, "$", "map<string,variant>")) == 2, F.try_variant_get(f, "$.value", "variant")))[0]
 
 
 def variant_type(v: Column) -> Column:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerotide.operators import flatten
+from aerotide.operators.json_values import parse_json_text
 from aerotide.sources.tables import read_table
 from aerotide.specs import feed_specs
 
@@ -31,12 +33,18 @@ def flatten_current_weather(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payload_quarantine_of(payloads: DataFrame, feed_metrics: DataFrame) -> DataFrame:
-    """Rejected payloads of every feed, each with one reason."""
+    """Rejected payloads of every feed, each with one reason.
+
+    Pipelines without spec rows have no fields to check, but a failed fetch or
+    a body that is no JSON object is reported for them too.
+    """
     specs = feed_specs(feed_metrics)
-    parts = [flatten.rejects(payloads, spec) for spec in specs.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    known = F.coalesce(F.col("pipeline").isin([spec.pipeline for spec in specs.values()]), F.lit(False))
+    is_object = F.try_variant_get(parse_json_text(F.col("body")), "$", "map<string,variant>").isNotNull()
+    reason = F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), "http_status").when(~F.coalesce(is_object, F.lit(False)), "not_json")
+    out = payloads.where(~known).select("payload_id", "pipeline", "run_id", reason.alias("reason")).where("reason is not null")
+    for spec in specs.values():
+        out = out.unionByName(flatten.rejects(payloads, spec))
     return out
 
 

@@ -121,18 +121,20 @@ GROUP BY 1, 2
 # ----------------------------------------------------------- wide pivots
 
 
-def _latest_wide(df: DataFrame, metrics) -> DataFrame:
+def _latest_wide(df: DataFrame, metrics, other_metrics: bool = False) -> DataFrame:
     """Per (city, event_time), each metric's latest value in one aggregate.
 
     A conditional ``max`` of (ingested_at, value) per metric picks the latest
     version and pivots in the same pass, so the result is hash-partitioned by
     (city, event_time), ready for a join on that key without another shuffle.
+    With ``other_metrics``, hours that hold only unlisted metrics appear too.
     """
     aggs = [
         F.max(F.when(F.col("metric") == m, F.struct("ingested_at", "value"))).alias(f"_{m}")
         for m in metrics
     ]
-    grouped = df.where(F.col("metric").isin(*metrics)).groupBy("city", "event_time").agg(*aggs)
+    rows = df if other_metrics else df.where(F.col("metric").isin(*metrics))
+    grouped = rows.groupBy("city", "event_time").agg(*aggs)
     return grouped.select(
         "city", "event_time", *[F.col(f"_{m}.value").cast("double").alias(m) for m in metrics]
     )
@@ -140,7 +142,7 @@ def _latest_wide(df: DataFrame, metrics) -> DataFrame:
 
 def hourly_weather_wide_of(hourly: DataFrame) -> DataFrame:
     """One row per city and hour with each weather metric's latest value."""
-    return _latest_wide(hourly, HOURLY_WEATHER_METRICS)
+    return _latest_wide(hourly, HOURLY_WEATHER_METRICS, other_metrics=True)
 
 
 def hourly_weather_wide(spark: SparkSession, base: str) -> DataFrame:
@@ -446,11 +448,10 @@ def hourly_gap_fill_of(hourly: DataFrame) -> DataFrame:
     own_day = F.col("_grid_day") == F.col("day")
     day_start = F.col("_grid_day").cast("timestamp")
     first_whole_hour = F.date_trunc("hour", F.col("_first") + F.expr("INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND"))
-    hours = F.sequence(
-        F.greatest(first_whole_hour, day_start),
-        F.least(F.col("_last"), day_start + F.expr("INTERVAL 23 HOURS")),
-        F.expr("INTERVAL 1 HOUR"),
-    )
+    first_hour = F.greatest(first_whole_hour, day_start)
+    last_hour = F.least(F.col("_last"), day_start + F.expr("INTERVAL 23 HOURS"))
+    # A day without a whole hour between the series' first and last reading has none to fill.
+    hours = F.when(first_hour <= last_hour, F.sequence(first_hour, F.greatest(first_hour, last_hour), F.expr("INTERVAL 1 HOUR")))
     readings = F.col("_readings")
     day_last = last_of_day.getField("value")
 

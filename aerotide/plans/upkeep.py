@@ -32,6 +32,10 @@ def _instant(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(str(text).replace("Z", "+00:00").replace(" ", "T"))
 
 
+# How the catalog writes a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Partition specs of a catalog table (metadata only, no data scan)."""
     out = []
@@ -45,6 +49,8 @@ def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
 
 
 def _literal(value: str) -> str:
+    if value == NULL_PARTITION:
+        return "null"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -106,7 +112,7 @@ def apply_retention(spark: SparkSession, table: str, cutoff: str = RETENTION_CUT
 
 def partitions_of(df: DataFrame, columns: list[str]) -> list[dict[str, str]]:
     """Distinct partition values present in ``df`` (a bounded set: one row per partition)."""
-    return [{c: str(r[c]) for c in columns} for r in df.select(*columns).distinct().collect()]
+    return [{c: NULL_PARTITION if r[c] is None else str(r[c]) for c in columns} for r in df.select(*columns).distinct().collect()]
 
 
 def compact_lake(
@@ -130,17 +136,19 @@ def compact_lake(
     bound = F.lit(str(cutoff)).cast("timestamp")
     table = spark.table(live)
     columns = table.columns
-    part_cols = [c for c in ("city", "domain") if c in columns]
+    live_specs = partitions(spark, live)
+    part_cols = list(live_specs[0]) if live_specs else ["city", "domain"]
     old = table.where(F.col("event_time") < bound)
     with _settings(spark, **{"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
         (old.repartitionByRange("city", "domain", "event_time")
          .select(*spark.table(archive).columns)
          .write.insertInto(archive))
     touched = old.select(*part_cols).distinct()
-    remaining = materialize(table.join(touched, part_cols, "left_semi").where(F.col("event_time") >= bound))
+    moved = touched.select(*[F.col(c).alias(f"_{c}") for c in part_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part_cols]
+    remaining = materialize(table.where(F.col("event_time") >= bound).join(moved, same, "left_semi"))
     touched_specs = partitions_of(touched, part_cols)
     kept = {tuple(sorted(s.items())) for s in partitions_of(remaining, part_cols)}
-    live_specs = [s for s in partitions(spark, live)]
     _overwrite_partitions(remaining, live, columns)
     emptied = {tuple(sorted(s.items())) for s in touched_specs} - kept
     drop_partitions(spark, live, [s for s in live_specs

@@ -66,6 +66,9 @@ def publish(
         found = (spark.read.schema(OFFSETS_SCHEMA).parquet(marks).where(F.col("topic") == topic)
                  .agg(F.max("next_offset")).collect()[0][0])
         base = found or 0
+    # An append that stopped before it stored its mark has used offsets from here on.
+    unmarked = read_log(spark, path).where((F.col("topic") == topic) & (F.col("offset") >= F.lit(base))).agg(F.max("offset")).first()[0]
+    base = base if unmarked is None else int(unmarked) + 1
     out = messages.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),

@@ -8,6 +8,8 @@ gives the same streaming DataFrame, with progress kept in the checkpoint.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,15 @@ def topic_stream(
     spark: SparkSession,
     path: str,
     topics: tuple[str, ...],
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
     """Messages of ``topics`` from the earliest offset, as a streaming DataFrame.
 
-    ``file_glob`` picks the log's files inside ``path`` (for example one table
-    file in a folder of tables). With ``fmt="kafka"``, ``options`` carry the
-    broker settings and ``path`` is unused.
+    ``path`` is the log's folder or a pattern, see :func:`table_pattern`. With
+    ``fmt="kafka"``, ``options`` carry the broker settings and ``path`` is
+    unused.
     """
     configure(spark)
     if fmt == "kafka":
@@ -38,14 +39,15 @@ def topic_stream(
             "topic", "partition", "offset", "key", "value", "timestamp"
         )
     reader = spark.readStream.schema(TOPIC_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).where(F.col("topic").isin(*topics))
 
 
-def split_table_path(table_file: str) -> tuple[str, str]:
-    """(folder, file name) of a table stored as one file, for :func:`topic_stream`."""
-    folder, _, name = table_file.rstrip("/").rpartition("/")
-    return folder or ".", name
+def table_pattern(table: str) -> str:
+    """A path pattern that matches only ``table``, whether it is one file or a folder of files.
+
+    A file stream takes plain paths for folders; a pattern may match either.
+    """
+    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", table.rstrip("/"))
+    return f"{escaped[:-1]}[{escaped[-1]}]"

@@ -15,7 +15,7 @@ from aerotide.operators import messages
 from aerotide.session import new_work_dir
 from aerotide.sinks.tables import replace_partitions
 from aerotide.sources.tables import read_table, table_path
-from aerotide.sources.topic import split_table_path, topic_stream
+from aerotide.sources.topic import table_pattern, topic_stream
 from aerotide.specs import topic_pipelines
 from aerotide.streaming.merge import MergedAggregate, partial_schema, read_result, run_merged
 
@@ -27,8 +27,7 @@ LATE_AFTER_HOURS = 24
 
 
 def _stream(spark: SparkSession, base: str, topics: tuple[str, ...]) -> DataFrame:
-    folder, name = split_table_path(table_path(base, "topic_messages"))
-    return topic_stream(spark, folder, topics, file_glob=name)
+    return topic_stream(spark, table_pattern(table_path(base, "topic_messages")), topics)
 
 
 def _narrow(col: str = "value") -> F.Column:
