@@ -14,9 +14,12 @@ to cost more than scanning lists, judged by how often shingles repeat.
 
 Candidates are verified on their texts. Members of a short list are compared
 with each other; in a long one, as copies in thousands make, they are first
-compared with its leader, and afterwards only with members that are still in
-another component. No link between components is lost, and a group of copies
-costs comparisons in proportion to its size.
+compared with its leader. The least shingles under several hashes give further
+lists, each with a leader of its own, so that a large group of copies becomes
+one component at a cost in proportion to its size. Afterwards only members of
+a list that are still in different components remain to be compared, and of
+those only pairs whose bit sketches, which never overstate how much two sets
+differ, leave a link possible. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -45,7 +48,12 @@ RECORD_COST = 10
 # Lists up to this length are compared pair by pair at once.
 SHORT_LIST = 8
 
-SUMMARY_SCHEMA = "doc_id long, doc long, n_shingles long, class long, part int, counts array<int>"
+# Extra lists for each set, and 64-bit words in its sketch.
+MEETINGS = 5
+SKETCH_WORDS = 16
+
+SUMMARY_SCHEMA = "doc_id long, doc long, n_shingles long, class long, sketch array<long>, part int, counts array<int>"
+# A negative size marks the extra lists.
 POSTING = {"key": "long", "class": "long", "size": "int"}
 CANDIDATE_SCHEMA = "key long, a long, b long, size int"
 
@@ -73,10 +81,21 @@ def least_shared(size: int) -> int:
     return ceil(PERCENT * size / 100)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the shingles in each of many cells; sets differ by at least as many shingles as bits."""
+    cells = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
+def meeting_keys(shingles: np.ndarray) -> np.ndarray:
+    """The least shingle under each of several hashes; similar sets share most of them."""
+    return np.array([mix(shingles ^ np.uint64(i * 0x9E3779B97F4A7C15 % (1 << 64))).min() for i in range(1, MEETINGS + 1)], np.uint64)
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and class of each set, then the shingle counts of the whole task."""
     counts = np.zeros(COUNTERS, np.int64)
-    names = ["doc_id", "doc", "n_shingles", "class", "part", "counts"]
+    names = ["doc_id", "doc", "n_shingles", "class", "sketch", "part", "counts"]
     for batch in batches:
         for piece in slices(batch):
             sets = list(shingle_sets(piece.column("text")))
@@ -85,10 +104,11 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = np.array([len(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("doc"), pa.array(size), pa.array(kind),
+                 pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                  pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.list_(pa.int32()))], names)
     blocks = np.minimum(counts, 2**31 - 1).astype(np.int32).reshape(COUNTER_BLOCKS, -1)
     empty = pa.nulls(COUNTER_BLOCKS, pa.int64())
-    yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.array(range(COUNTER_BLOCKS), pa.int32()),
+    yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.nulls(COUNTER_BLOCKS, pa.list_(pa.int64())), pa.array(range(COUNTER_BLOCKS), pa.int32()),
                                       pa.array(list(blocks), pa.list_(pa.int32()))], names)
 
 
@@ -146,24 +166,28 @@ def _post(rarity, small: int, parts: int):
                 found = {}
                 for shingles in shingle_sets(piece.column("text")):
                     if len(shingles) and (kind := int(mix(shingles).sum(dtype=np.uint64))) not in found:
-                        found[kind] = (candidate_keys(shingles, rarity.value, small), len(shingles))
+                        found[kind] = (candidate_keys(shingles, rarity.value, small), len(shingles), meeting_keys(shingles))
                 if found:
-                    keys = [k for k, _ in found.values()]
-                    each = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-                    kinds, sizes = np.array(list(found), np.uint64).view(np.int64), np.array([n for _, n in found.values()])
-                    key = np.concatenate(keys)
-                    yield pack(key, parts, POSTING, {"key": key.view(np.int64), "class": kinds[each], "size": sizes[each]})
+                    keys = [k for k, _, _ in found.values()]
+                    each = np.concatenate((np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.repeat(np.arange(len(keys)), MEETINGS)))
+                    kinds, sizes = np.array(list(found), np.uint64).view(np.int64), np.array([n for _, n, _ in found.values()])
+                    key = np.concatenate(keys + [m for _, _, m in found.values()])
+                    sign = np.where(np.arange(len(key)) < len(key) - MEETINGS * len(keys), 1, -1)
+                    yield pack(key, parts, POSTING, {"key": key.view(np.int64), "class": kinds[each], "size": sizes[each] * sign})
 
     return work
 
 
 def _meet(records: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Pairs of short lists; of long ones each member with its leader, under the list's key."""
-    order = np.lexsort((records["class"], records["size"], records["key"]))
+    extra = records["size"] < 0
+    records["size"] = np.abs(records["size"])
+    order = np.lexsort((records["class"], records["size"], extra, records["key"]))
     key, kind, size = (records[name][order] for name in ("key", "class", "size"))
-    new = group_starts(key, kind, size)
-    key, kind, size = key[new], kind[new], size[new]
-    first = np.flatnonzero(group_starts(key))
+    extra = extra[order]
+    new = group_starts(key, extra, kind)
+    key, kind, size, extra = key[new], kind[new], size[new], extra[new]
+    first = np.flatnonzero(group_starts(key, extra))
     length = np.diff(np.append(first, len(key)))
     place = np.arange(len(key)) - np.repeat(first, length)
     length = np.repeat(length, length)
@@ -178,7 +202,7 @@ def _meet(records: dict[str, np.ndarray]) -> pa.RecordBatch:
     leader = kind[long - place[long]]
     return pa.RecordBatch.from_arrays(
         [pa.array(np.append(np.zeros(pairs.shape[1], np.int64), key[long])), pa.array(np.append(pairs[0], kind[long])),
-         pa.array(np.append(pairs[1], leader)), pa.array(np.append(np.zeros(pairs.shape[1], np.int32), size[long]))],
+         pa.array(np.append(pairs[1], leader)), pa.array(np.append(np.zeros(pairs.shape[1], np.int32), np.where(extra[long], 0, size[long]).astype(np.int32)))],
         ["key", "a", "b", "size"])
 
 
@@ -238,9 +262,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     split = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     lists = stored(lists.join(split, "key"), "near-duplicate-lists")
     if not lists.isEmpty():
-        a, b = (lists.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "component")]) for side in "ab")
-        apart = a.join(b, "key").where(
-            f"component_a != component_b and class_a < class_b and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
+        sketches = summary.where("n_shingles > 0").select("class", "sketch").join(lists.select("class").distinct(), "class").dropDuplicates(["class"])
+        words = [F.col("sketch")[i].alias(f"bits{i}") for i in range(SKETCH_WORDS)]
+        listed = lists.join(sketches, "class").select("key", "class", "size", "component", *words)
+        a, b = (listed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in listed.columns[1:]]) for side in "ab")
+        differing = " + ".join(f"bit_count(bits{i}_a ^ bits{i}_b)" for i in range(SKETCH_WORDS))
+        # Linked sets differ by at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes.
+        apart = a.join(b, (a["key"] == b["key"]) & F.expr(
+            f"component_a != component_b and class_a < class_b and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b) "
+            f"and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * (size_a + size_b)"))
         untried = apart.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")).distinct().join(pairs, ["src", "dst"], "left_anti")
         links = links.unionByName(stored(_links(untried, texts), "near-duplicate-links"))
     found = sets.join(components(links), "class", "left").withColumn("component", F.coalesce("component", "class"))

@@ -79,6 +79,15 @@ def test_linked_sets_share_a_key():
             assert keys[0] & keys[1]
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = random.Random(6)
+    for _ in range(300):
+        a = {rng.getrandbits(64) for _ in range(rng.randint(1, 900))}
+        b = set(rng.sample(sorted(a), rng.randint(1, len(a)))) | {rng.getrandbits(64) for _ in range(rng.randint(0, 90))}
+        bits = [near_duplicates.sketch(np.array(sorted(s), np.uint64)) for s in (a, b)]
+        assert sum(int(x).bit_count() for x in (bits[0] ^ bits[1]).view(np.uint64)) <= len(a ^ b)
+
+
 def test_boundary_grows_with_the_lists():
     rare, common = np.ones(near_duplicates.COUNTERS), np.ones(near_duplicates.COUNTERS)
     common[:50] = 1e5
