@@ -33,6 +33,10 @@ from aerotide.sources.tables import read_table
 
 LENGTH_BYTES = 50
 SEED_BYTES = 16
+# So many suffixes are sorted at once, unless one anchor has more.
+SORTED_SUFFIXES = 200_000
+# Bytes take eight times their room while they are hashed.
+BLOCK_BYTES = 1 << 20
 LAST = np.iinfo(np.int64).max  # stands for a missing id: after all others
 
 FIELDS = {"seed": "long", "stretch": "int", "doc": "long", "place": "long", "start": "int", "windows": "int"}
@@ -84,7 +88,7 @@ def _later_copies(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray]
 def _runs_of_texts(length: int, parts: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=BLOCK_BYTES):
                 data, bounds = text_bytes(piece.column("text"))
                 runs = anchored_runs(WORD_CODE[data], bounds, length, min(SEED_BYTES, length))
                 if not len(runs.text):
@@ -127,7 +131,7 @@ def _stretches(length: int, parts: int):
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=BLOCK_BYTES):
                 data, bounds = text_bytes(piece.column("text"))
                 text, flat = _listed(piece)
                 start = flat.field("start").to_numpy()
@@ -146,6 +150,15 @@ def _stretches(length: int, parts: int):
     return work
 
 
+def _portions(seeds: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows in portions of about SORTED_SUFFIXES in all, those of one anchor together."""
+    order = np.argsort(seeds, kind="stable")
+    first = group_starts(seeds[order])
+    before = np.cumsum(sizes[order]) - sizes[order]
+    portion = before[np.flatnonzero(first)][np.cumsum(first) - 1] // SORTED_SUFFIXES
+    yield from np.split(order, np.flatnonzero(np.diff(portion)) + 1)
+
+
 def _sort_suffixes(length: int):
     """Longest previous factors among the stretches of a partition."""
 
@@ -155,20 +168,21 @@ def _sort_suffixes(length: int):
             return
         table = pa.Table.from_batches(collected).combine_chunks()
         data, bounds = text_bytes(table["bytes"].chunk(0))
-        counts = np.diff(bounds) - length + 1
-        owner = np.repeat(np.arange(len(counts)), counts)
-        offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        windows = np.lib.stride_tricks.sliding_window_view(data, length)[bounds[owner] + offset]
-        suffixes = np.ascontiguousarray(windows).view(f"S{length}").ravel()
-        hit = np.flatnonzero(earlier_matches(suffixes, table["place"].to_numpy()[owner]))
-        fresh = np.ones(len(hit), bool)
-        fresh[1:] = (np.diff(hit) != 1) | (owner[hit][1:] != owner[hit][:-1])
-        first = np.flatnonzero(fresh)
-        run = np.diff(np.append(first, len(hit)))
-        at = owner[hit[first]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(table["doc"].to_numpy()[at]), pa.array((table["start"].to_numpy()[at] + offset[hit[first]]).astype(np.int32)),
-             pa.array(run.astype(np.int32))], ["doc", "start", "windows"])
+        doc, place, start, seed = (table[name].to_numpy() for name in ("doc", "place", "start", "seed"))
+        windows = np.lib.stride_tricks.sliding_window_view(data, length)
+        for rows in _portions(seed, np.diff(bounds) - length + 1):
+            counts = bounds[rows + 1] - bounds[rows] - length + 1
+            owner = np.repeat(rows, counts)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            suffixes = windows[bounds[owner] + offset].view(f"S{length}").ravel()
+            hit = np.flatnonzero(earlier_matches(suffixes, place[owner]))
+            fresh = np.ones(len(hit), bool)
+            fresh[1:] = (np.diff(hit) != 1) | (owner[hit][1:] != owner[hit][:-1])
+            first = np.flatnonzero(fresh)
+            at = owner[hit[first]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[at]), pa.array((start[at] + offset[hit[first]]).astype(np.int32)),
+                 pa.array(np.diff(np.append(first, len(hit))).astype(np.int32))], ["doc", "start", "windows"])
 
     return work
 
@@ -178,7 +192,7 @@ def _cut(length: int):
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=BLOCK_BYTES):
                 data, bounds = text_bytes(piece.column("text"))
                 text, flat = _listed(piece)
                 first = bounds[text] + flat.field("start").to_numpy()
