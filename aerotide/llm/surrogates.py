@@ -29,14 +29,14 @@ KEY_SETTING = "spark.aerotide.surrogateKey"
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа|Господин|Госпожа"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-# In order of preference where two could begin at one place.
+# In order of preference where two could begin at one place. Each begins with a
+# cheap look at the next character, as most places begin none of them.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<=\d[ .-])\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w)",
-    "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
-    "name": rf"(?<=(?<!\p{{L}})(?:{TITLES})\.? )\p{{Lu}}\p{{L}}+"
-            rf"|(?<=(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}{{1,30}} )\p{{Lu}}\p{{L}}+",
+    "email": r"(?=[A-Za-z0-9._%+-])(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": rf"(?=\d)(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
+    "phone": r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<=\d[ .-])\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w))",
+    "card": r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 NUMBERS = ("phone", "card")
@@ -138,14 +138,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     # Names no caller would use, as all columns of the documents stay.
     keyed = docs.drop("n_replaced").withColumn("_row", row_key())
-    found = keyed.select("_row", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("hits")).where(F.size("hits") > 0).dropDuplicates(["_row"])
-    mentions = found.select("_row", F.posexplode("hits").alias("place", "mention")).withColumn("kind", _kind(F.col("mention")))
+    hits = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "hit")
+    found = keyed.select("_row", hits).dropDuplicates(["_row", "place"]).withColumn("kind", _kind(F.col("hit")))
+    # Each word of a name is an entity, so a family name keeps its surrogate beside any first name.
+    words = F.when(F.col("kind") == "name", F.split("hit", " ")).otherwise(F.array("hit"))
+    mentions = found.select("_row", "place", "kind", F.posexplode(words).alias("word", "mention"))
     country = F.length(F.regexp_extract("mention", r"^\+(\d{1,3})\D", 1))
     mentions = stored(mentions.withColumns({"value": _identity(F.col("kind"), F.col("mention")), "country": country}), "personal-data")
     entities = mentions.groupBy("kind", "value").agg(F.max("country").alias("country"))
     surrogates = assign_surrogates(entities, key)
-    written = mentions.join(surrogates, ["kind", "value"]).select(
-        "_row", "place", _formatted(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
+    new = F.struct("word", _formatted(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
+    written = mentions.join(surrogates, ["kind", "value"]).groupBy("_row", "place").agg(
+        F.array_join(F.sort_array(F.collect_list(new))["new"], " ").alias("new"))
     lists = written.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("_new"))
     between = F.split("text", ANY, -1)
     rebuilt = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["new"], F.lit("")))), "")
