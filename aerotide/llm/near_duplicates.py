@@ -14,9 +14,11 @@ to cost more than scanning lists, judged by how often shingles repeat.
 
 Candidates are verified on their texts. Members of a short list are compared
 with each other; in a long one, as copies in thousands make, they are first
-compared with its leader. The least shingles under several hashes give further
-lists, each with a leader of its own, so that a large group of copies becomes
-one component at a cost in proportion to its size. Afterwards only members of
+compared with a leader: the member closest to what most of them have in common,
+which is the original where copies differ from it in different places. Members
+too far from one leader get another. The least shingles under several hashes
+give further lists, so that a large group of copies becomes one component at a
+cost in proportion to its size. Afterwards only members of
 a list that are still in different components remain to be compared, and of
 those only pairs whose bit sketches, which never overstate how much two sets
 differ, leave a link possible. No link between components is lost.
@@ -51,10 +53,12 @@ SHORT_LIST = 8
 # Extra lists for each set, and 64-bit words in its sketch.
 MEETINGS = 5
 SKETCH_WORDS = 16
+# Leaders that a long list may have; members far from all of them wait for the last step.
+LEADERS = 4
 
 SUMMARY_SCHEMA = "doc_id long, doc long, n_shingles long, class long, sketch array<long>, part int, counts array<int>"
 # A negative size marks the extra lists.
-POSTING = {"key": "long", "class": "long", "size": "int"}
+POSTING = {"key": "long", "class": "long", "size": "int", "bits": "long"}
 CANDIDATE_SCHEMA = "key long, a long, b long, size int"
 
 
@@ -166,27 +170,49 @@ def _post(rarity, small: int, parts: int):
                 found = {}
                 for shingles in shingle_sets(piece.column("text")):
                     if len(shingles) and (kind := int(mix(shingles).sum(dtype=np.uint64))) not in found:
-                        found[kind] = (candidate_keys(shingles, rarity.value, small), len(shingles), meeting_keys(shingles))
+                        found[kind] = (candidate_keys(shingles, rarity.value, small), len(shingles), meeting_keys(shingles),
+                                       np.bitwise_xor.reduce(sketch(shingles)))
                 if found:
-                    keys = [k for k, _, _ in found.values()]
+                    keys = [k for k, _, _, _ in found.values()]
                     each = np.concatenate((np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.repeat(np.arange(len(keys)), MEETINGS)))
-                    kinds, sizes = np.array(list(found), np.uint64).view(np.int64), np.array([n for _, n, _ in found.values()])
-                    key = np.concatenate(keys + [m for _, _, m in found.values()])
+                    kinds, sizes = np.array(list(found), np.uint64).view(np.int64), np.array([n for _, n, _, _ in found.values()])
+                    bits = np.array([b for _, _, _, b in found.values()], np.int64)
+                    key = np.concatenate(keys + [m for _, _, m, _ in found.values()])
                     sign = np.where(np.arange(len(key)) < len(key) - MEETINGS * len(keys), 1, -1)
-                    yield pack(key, parts, POSTING, {"key": key.view(np.int64), "class": kinds[each], "size": sizes[each] * sign})
+                    yield pack(key, parts, POSTING, {"key": key.view(np.int64), "class": kinds[each], "size": sizes[each] * sign, "bits": bits[each]})
 
     return work
 
 
+def leaders(bits: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each member of a list the place of its leader, its own place if none is close enough.
+
+    ``bits`` are sketches of one word. A leader is the member closest to the
+    bits that most members share.
+    """
+    leader, rest = np.arange(len(bits)), np.arange(len(bits))
+    for _ in range(LEADERS):
+        if not len(rest):
+            break
+        votes = np.unpackbits(bits[rest].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+        common = np.packbits(2 * votes > len(rest)).view(np.int64)
+        chosen = rest[np.argmin(np.bitwise_count(bits[rest] ^ common))]
+        differing = np.bitwise_count(bits[rest] ^ bits[chosen]).astype(np.int64)
+        near = (100 + PERCENT) * differing <= (100 - PERCENT) * (size[rest].astype(np.int64) + size[chosen])
+        leader[rest[near]] = chosen
+        rest = rest[~near]
+    return leader
+
+
 def _meet(records: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Pairs of short lists; of long ones each member with its leader, under the list's key."""
     extra = records["size"] < 0
     records["size"] = np.abs(records["size"])
     order = np.lexsort((records["class"], records["size"], extra, records["key"]))
-    key, kind, size = (records[name][order] for name in ("key", "class", "size"))
+    key, kind, size, bits = (records[name][order] for name in POSTING)
     extra = extra[order]
     new = group_starts(key, extra, kind)
-    key, kind, size, extra = key[new], kind[new], size[new], extra[new]
+    key, kind, size, bits, extra = key[new], kind[new], size[new], bits[new], extra[new]
     first = np.flatnonzero(group_starts(key, extra))
     length = np.diff(np.append(first, len(key)))
     place = np.arange(len(key)) - np.repeat(first, length)
@@ -199,7 +225,9 @@ def _meet(records: dict[str, np.ndarray]) -> pa.RecordBatch:
         b.append(kind[later])
     pairs = np.unique(np.sort(np.stack((np.concatenate(a), np.concatenate(b))), axis=0), axis=1)
     long = np.flatnonzero(length > SHORT_LIST)
-    leader = kind[long - place[long]]
+    leader = np.concatenate([np.zeros(0, np.int64)] + [
+        kind[start + leaders(bits[start:start + count], size[start:start + count])]
+        for start, count in zip(first.tolist(), length[first].tolist()) if count > SHORT_LIST])
     return pa.RecordBatch.from_arrays(
         [pa.array(np.append(np.zeros(pairs.shape[1], np.int64), key[long])), pa.array(np.append(pairs[0], kind[long])),
          pa.array(np.append(pairs[1], leader)), pa.array(np.append(np.zeros(pairs.shape[1], np.int32), np.where(extra[long], 0, size[long]).astype(np.int32)))],

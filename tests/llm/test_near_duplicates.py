@@ -96,3 +96,12 @@ def test_boundary_grows_with_the_lists():
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_original_leads_its_edited_copies():
+    rng = random.Random(7)
+    base = [rng.getrandbits(64) for _ in range(60)]
+    sets = [base] + [[x for x in base if x != base[i]] + [rng.getrandbits(64)] for i in range(50)]
+    sets += [[rng.getrandbits(64) for _ in range(60)]]
+    bits = np.array([np.bitwise_xor.reduce(near_duplicates.sketch(np.array(sorted(s), np.uint64))) for s in sets])
+    assert near_duplicates.leaders(bits, np.full(len(bits), 60)).tolist() == [0] * 51 + [51]
