@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 # escapes out on purpose.
 NAN_MARKER = "\u0000NaN\u0000"
 
-_BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
+# A whole string (group 1) or a bare NaN. Both get the marker behind group 1,
+# and the markers right after a string's closing quote are taken out again.
+_STRING_OR_NAN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|NaN'
 _NAN_REPLACEMENT = '$1"\\\\u0000NaN\\\\u0000"'
+_MARKER_AFTER_STRING = '""\\u0000NaN\\u0000"'
 
 # Scalar type names reported by schema_of_variant for JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -38,7 +41,7 @@ def parse_json_text(text: Column) -> Column:
     with another one behind it: anything after the value then breaks the
     object or adds to its fields.
     """
-    retry = F.regexp_replace(text, _BARE_NAN, _NAN_REPLACEMENT)
+    retry = F.replace(F.regexp_replace(text, _STRING_OR_NAN, _NAN_REPLACEMENT), F.lit(_MARKER_AFTER_STRING), F.lit('"'))
 
     def framed(body: Column) -> Column:
         return F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit(',"end":1}')))

@@ -13,7 +13,8 @@ air-quality tables:
 A reading gets the first flag that applies. The one-hour-earlier value is
 read from the same window pass that measures run lengths: windows over
 (city, metric, day) with the previous day attached as a halo, so no task
-holds a whole city's series.
+holds a whole city's readings. Runs that cross midnight are joined up from one
+summary row per series and day.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ VARYING_METRICS = ("temperature_c", "humidity_pct", "surface_pressure_hpa", "pm2
                    "nitrogen_dioxide")
 STUCK_HOURS = 6
 
+SERIES = ("source_table", "city", "metric")
 
 
 def _hour() -> F.Column:
@@ -72,23 +74,44 @@ def _lookup(table: dict, metric: F.Column, pick: int | None = None) -> F.Column:
     return expr
 
 
+def _carried_runs(in_day: DataFrame) -> DataFrame:
+    """Per series and day, how long the run that reaches the day's start already is.
+
+    Works on one summary row per series and day: the length of the day's last
+    run, and whether a run began within the day.
+    """
+    days = in_day.groupBy(*[F.col(c).alias(f"_{c}") for c in SERIES], F.col("_bucket").alias("__bucket")).agg(
+        F.max("_run_id").alias("_begun"), F.max_by("_run_len", "event_time").alias("_last"))
+    series = [f"_{c}" for c in SERIES]
+    by_day = Window.partitionBy(*series).orderBy("__bucket")
+    since = Window.partitionBy(*series, "_chain").orderBy("__bucket")
+    return (days.withColumn("_chain", F.sum((F.col("_begun") > 0).cast("int")).over(by_day))
+            .withColumn("_length", F.sum("_last").over(since))
+            .select(*series, "__bucket", F.lag("_length").over(by_day).alias("_carried")))
+
+
 def sensor_anomaly_flags_of(hourly: DataFrame, air: DataFrame) -> DataFrame:
     latest = latest_versions(hourly).withColumn("source_table", F.lit("hourly_weather_metrics")).unionByName(
         latest_versions(air).withColumn("source_table", F.lit("air_quality_metrics"))
     ).select("source_table", "city", "metric", "event_time", F.col("value").cast("double").alias("value"))
 
     # One window pass over (series, day) with the previous day as halo gives
-    # both the value one hour earlier and the run length of equal values.
-    series = Window.partitionBy("source_table", "city", "metric", "_bucket").orderBy("event_time")
+    # the value one hour earlier and the run length of equal values in the day.
+    series = Window.partitionBy(*SERIES, "_bucket").orderBy("event_time")
     prev_time, prev_value = F.lag("event_time").over(series), F.lag("value").over(series)
     consecutive = prev_time == F.col("event_time") - _hour()
     step = with_halo(latest).select(
         "*",
         F.when(consecutive, prev_value).alias("_prev"),
         (prev_time.isNull() | ~consecutive | (prev_value != F.col("value"))).cast("int").alias("_new_run"),
-    ).withColumn("_run_id", F.sum("_new_run").over(series.rowsBetween(Window.unboundedPreceding, 0)))
-    run = Window.partitionBy("source_table", "city", "metric", "_bucket", "_run_id").orderBy("event_time")
-    flagged = step.withColumn("_run_len", F.row_number().over(run)).where("_own")
+    ).where("_own").withColumn("_run_id", F.sum("_new_run").over(series.rowsBetween(Window.unboundedPreceding, 0)))
+    run = Window.partitionBy(*SERIES, "_bucket", "_run_id").orderBy("event_time")
+    in_day = step.withColumn("_run_len", F.row_number().over(run))
+
+    # A day's first run (number 0) goes on from the day before and adds its length.
+    same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*SERIES, "_bucket")]
+    flagged = in_day.join(_carried_runs(in_day), same_day, "left").withColumn(
+        "_run_len", F.col("_run_len") + F.when(F.col("_run_id") == 0, F.coalesce("_carried", F.lit(0))).otherwise(0))
 
     metric = F.col("metric")
     lo, hi = _lookup(VALID_RANGE, metric, 0), _lookup(VALID_RANGE, metric, 1)

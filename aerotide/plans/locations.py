@@ -43,16 +43,21 @@ def location_registry_check(spark: SparkSession, base: str) -> DataFrame:
 def location_duplicate_groups_of(locations: DataFrame, degrees: float = SAME_PLACE_DEGREES) -> DataFrame:
     """Valid locations grouped transitively by near-identical name and position.
 
-    Candidate pairs come from a bucketed spatial join: each entry is keyed by
-    its name and a grid cell twice the link distance wide, and is compared
-    only with entries of the same name in its own and the neighbouring cells,
-    then the exact distance test applies. Groups are the connected
-    components of the links.
+    Entries with equal name and position link to the first of them, which
+    stands for all. Candidate pairs among those come from a bucketed spatial
+    join: each is keyed by its name and a grid cell twice the link distance
+    wide, and is compared only with places of the same name in its own and the
+    neighbouring cells, then the exact distance test applies. Groups are the
+    connected components of the links.
     """
     cell = 2.0 * degrees
-    nodes = locations.where(valid_coordinates()).select(
-        F.col("location_id").alias("id"), normalize_city(F.col("city")).alias("name"), "latitude", "longitude",
-        F.floor(F.col("latitude") / cell).alias("cy"), F.floor(F.col("longitude") / cell).alias("cx"),
+    place = ["name", "latitude", "longitude"]
+    entries = locations.where(valid_coordinates()).select(
+        F.col("location_id").alias("id"), normalize_city(F.col("city")).alias("name"), "latitude", "longitude")
+    firsts = entries.where("name is not null").groupBy(*place).agg(F.min("id").alias("id"))
+    copies = entries.join(firsts.withColumnRenamed("id", "dst"), place).where("id != dst").select(F.col("id").alias("src"), "dst")
+    nodes = firsts.select(
+        "id", *place, F.floor(F.col("latitude") / cell).alias("cy"), F.floor(F.col("longitude") / cell).alias("cx"),
     ).cache()
     shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
@@ -65,9 +70,9 @@ def location_duplicate_groups_of(locations: DataFrame, degrees: float = SAME_PLA
         & (F.abs(F.col("lat1") - F.col("latitude")) <= degrees)
         & (F.abs(F.col("lon1") - F.col("longitude")) <= degrees)
     ).select("src", F.col("id").alias("dst"))
-    comps = connected_components(nodes.select("id"), edges)
-    sized = comps.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
-    out = sized.select(F.col("id").alias("location_id"), F.col("component").alias("group_id"),
+    comps = connected_components(entries.select("id"), edges.unionByName(copies))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    out = comps.join(sizes, "component").select(F.col("id").alias("location_id"), F.col("component").alias("group_id"),
                        F.col("group_size").cast("bigint"))
     nodes.unpersist()
     return out

@@ -63,9 +63,13 @@ def checked_records(records: DataFrame) -> DataFrame:
 
 
 def publish_feed(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, targets: PublishTargets,
-                 partitions: int = topic_log.DEFAULT_PARTITIONS, parser: Parser | None = None) -> DataFrame:
+                 partitions: int = topic_log.DEFAULT_PARTITIONS, parser: Parser | None = None,
+                 fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Publish one feed's landed responses; returns produced counts per (pipeline, run_id).
 
+    ``fmt`` and ``options`` choose a broker instead of the file log, see
+    :func:`aerotide.sinks.topic_log.publish`.
+
     ``parser`` replaces the spec-driven flattening for a feed whose responses
     have another shape: a function of (accepted payloads, spec) returning
     wire records (with ``payload_id`` optional), checked before publishing.
@@ -85,7 +89,7 @@ def publish_feed(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, targe
         "partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        topic_log.publish(spark, encoded.select("key", "value"), spec.topic, targets.topic_log, partitions)
+        topic_log.publish(spark, encoded.select("key", "value"), spec.topic, targets.topic_log, partitions, fmt, options)
         per_shard = encoded.groupBy(F.col("_run_id").alias("run_id"), F.col("partition").alias("shard")).agg(
             F.count(F.lit(1)).alias("expected_count")
         )

@@ -131,6 +131,11 @@ def compact_lake(
     rows rewritten with their newer rows, or dropped when none remain. At no
     point is a row in neither table; :func:`lake_view` reads both without
     doubles during the move.
+
+    A lake that is also partitioned by ``load_id`` can be compacted again after
+    a stop at any point: such a partition gains no rows after its load, so what
+    the archive holds from the partition's oldest live row on was copied by the
+    stopped run and is replaced.
     """
     ensure_checkpoint_dir(spark)
     bound = F.lit(str(cutoff)).cast("timestamp")
@@ -139,13 +144,18 @@ def compact_lake(
     live_specs = partitions(spark, live)
     part_cols = list(live_specs[0]) if live_specs else ["city", "domain"]
     old = table.where(F.col("event_time") < bound)
+    archived = spark.table(archive)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part_cols]
     with _settings(spark, **{"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-        (old.repartitionByRange("city", "domain", "event_time")
-         .select(*spark.table(archive).columns)
-         .write.insertInto(archive))
+        if "load_id" in part_cols:
+            oldest = old.groupBy(*[F.col(c).alias(f"_{c}") for c in part_cols]).agg(F.min("event_time").alias("_oldest"))
+            before = archived.join(oldest, same).where(F.col("event_time") < F.col("_oldest")).select(*archived.columns)
+            content = materialize(before.unionByName(old.select(*archived.columns)))
+            _overwrite_partitions(content.repartitionByRange("city", "domain", "event_time"), archive, archived.columns)
+        else:
+            old.repartitionByRange("city", "domain", "event_time").select(*archived.columns).write.insertInto(archive)
     touched = old.select(*part_cols).distinct()
     moved = touched.select(*[F.col(c).alias(f"_{c}") for c in part_cols])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part_cols]
     remaining = materialize(table.where(F.col("event_time") >= bound).join(moved, same, "left_semi"))
     touched_specs = partitions_of(touched, part_cols)
     kept = {tuple(sorted(s.items())) for s in partitions_of(remaining, part_cols)}

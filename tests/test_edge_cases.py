@@ -10,13 +10,18 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from aerotide.operators import flatten
 from aerotide.operators.components import connected_components
-from aerotide.operators.json_values import parse_json_text
+from aerotide.operators.json_values import is_nan_token, parse_json_text
 from aerotide.plans import loads, upkeep
+from aerotide.plans.anomalies import sensor_anomaly_flags_of
+from aerotide.plans.locations import location_duplicate_groups_of
 from aerotide.plans.payloads import payload_quarantine_of
 from aerotide.plans.readings import hourly_gap_fill_of, hourly_weather_wide_of
 from aerotide.sinks.topic_log import publish, read_log
+from aerotide.specs import feed_specs
 from aerotide.streaming import aggregates
+from aerotide.streaming.load import LoadTargets
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -54,6 +59,40 @@ def test_text_after_a_json_value_is_rejected(spark):
     assert valid == {0, 4, 5, 9}
 
 
+def test_nan_tokens_are_told_from_text(spark):
+    text = '{"a": NaN, "b": "x: NaN, \\"y", "c": "", "d": [NaN]}'
+    parsed = parse_json_text(F.col("t"))
+    row = spark.createDataFrame([(text,), ('{"a": "b"NaN}',)], "t string").select(
+        F.try_variant_get(parsed, "$.b", "string").alias("b"), F.try_variant_get(parsed, "$.c", "string").alias("c"),
+        is_nan_token(F.try_variant_get(parsed, "$.a", "variant")).alias("a"),
+        is_nan_token(F.try_variant_get(parsed, "$.d[0]", "variant")).alias("d")).collect()
+    assert tuple(row[0]) == ('x: NaN, "y', "", True, True)
+    assert row[1].b is None and not row[1].a
+
+
+def test_flat_series_count_over_midnights(spark):
+    start = dt.datetime(2025, 1, 1, 5)
+    rows = [(start + dt.timedelta(hours=h), *reading(0, 0, value=1.0 if h < 72 else 2.0)[1:]) for h in range(80)]
+    flags = sensor_anomaly_flags_of(spark.createDataFrame(rows, SERVING), spark.createDataFrame([], SERVING))
+    found = [int(r.detail) for r in flags.orderBy("event_time").collect()]
+    assert found == [*range(6, 73), 6, 7, 8]
+
+
+def test_many_entries_of_one_place_form_one_group(spark):
+    entries = spark.range(1000).selectExpr("id as location_id", "'Orvessa' as city", "36.0D as latitude", "52.0D as longitude")
+    found = location_duplicate_groups_of(entries).collect()
+    assert len(found) == 1000 and {(r.group_id, r.group_size) for r in found} == {(0, 1000)}
+
+
+def test_published_messages_can_be_loaded(spark, small_dir, tmp_path):
+    spec = feed_specs(spark.read.parquet(small_dir + "/feed_metrics.parquet")).require("air_quality_pipeline")
+    targets = LoadTargets.under(str(tmp_path / "load"))
+    served = loads.pipeline_end_to_end(spark, small_dir, "air_quality_pipeline", loaded=targets)
+    records = flatten.records(spark.read.parquet(small_dir + "/payloads.parquet"), spec, with_index=False)
+    expected = records.select(F.col("event_time").cast("timestamp"), "city", "metric", F.col("value").cast("float"))
+    assert_same_rows(rows_of_spark(served.select("event_time", "city", "metric", "value")), rows_of_spark(expected))
+
+
 def test_failed_fetches_of_pipelines_without_a_spec_are_reported(spark, small_dir):
     payloads = spark.read.parquet(small_dir + "/payloads.parquet").limit(1)
     rows = [payloads.withColumns({"pipeline": F.lit("new_pipeline"), "http_status": F.lit(status), "body": F.lit(body), "payload_id": F.lit(i).cast("long")})
@@ -100,6 +139,11 @@ def test_compaction_of_a_lake_partitioned_by_load(spark):
     lake = spark.createDataFrame(rows, "event_time timestamp, city string, domain string, load_id string, value double")
     for table, content in ((f"live_{name}", lake), (f"archive_{name}", lake.limit(0))):
         content.write.partitionBy("city", "domain", "load_id").saveAsTable(table)
+    # A run that stopped after it had copied old rows into the archive.
+    lake.where("event_time < '2025-03-01'").select(*spark.table(f"archive_{name}").columns).write.insertInto(f"archive_{name}")
     upkeep.compact_lake(spark, f"live_{name}", f"archive_{name}", "2025-03-01")
     assert sorted(r.value for r in spark.table(f"live_{name}").collect()) == [2.0, 4.0]
     assert sorted(r.value for r in spark.table(f"archive_{name}").collect()) == [1.0, 3.0, 5.0]
+    upkeep.compact_lake(spark, f"live_{name}", f"archive_{name}", "2025-07-01")
+    assert spark.table(f"live_{name}").isEmpty()
+    assert sorted(r.value for r in spark.table(f"archive_{name}").collect()) == [1.0, 2.0, 3.0, 4.0, 5.0]
