@@ -190,12 +190,13 @@ def leaders(bits: np.ndarray, size: np.ndarray) -> np.ndarray:
     ``bits`` are sketches of one word. A leader is the member closest to the
     bits that most members share.
     """
+    bits = bits.view(np.uint64)  # counting bits of a negative number would count those of its absolute value
     leader, rest = np.arange(len(bits)), np.arange(len(bits))
     for _ in range(LEADERS):
         if not len(rest):
             break
         votes = np.unpackbits(bits[rest].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
-        common = np.packbits(2 * votes > len(rest)).view(np.int64)
+        common = np.packbits(2 * votes > len(rest)).view(np.uint64)
         chosen = rest[np.argmin(np.bitwise_count(bits[rest] ^ common))]
         differing = np.bitwise_count(bits[rest] ^ bits[chosen]).astype(np.int64)
         near = (100 + PERCENT) * differing <= (100 - PERCENT) * (size[rest].astype(np.int64) + size[chosen])
