@@ -12,16 +12,16 @@ classes are compared. Candidates come from two kinds of keys:
 The boundary between the two is the size at which enumerating subsets begins
 to cost more than scanning lists, judged by how often shingles repeat.
 
-Candidates are verified on their texts. Members of a short list are compared
-with each other; in a long one, as copies in thousands make, they are first
-compared with a leader: the member closest to what most of them have in common,
-which is the original where copies differ from it in different places. Members
-too far from one leader get another. The least shingles under several hashes
-give further lists, so that a large group of copies becomes one component at a
-cost in proportion to its size. Afterwards only members of
-a list that are still in different components remain to be compared, and of
-those only pairs whose bit sketches, which never overstate how much two sets
-differ, leave a link possible. No link between components is lost.
+Candidates are verified on their texts, unless their bit sketches, which never
+overstate how much two sets differ, already rule a link out. Members of a short
+list are compared with each other; in a long one, as copies in thousands make,
+they are first compared with a leader: the member closest to what most of them
+have in common, which is the original where copies differ from it in different
+places. Members too far from one leader get another. The least shingles under
+several hashes give further lists, so that a large group of copies becomes one
+component at a cost in proportion to its size. Afterwards only members of a
+list that are still in different components remain to be compared, in the same
+way. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -245,11 +245,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([piece.column("src"), piece.column("dst")], ["src", "dst"]).filter(pa.array(hit, pa.bool_()))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of classes (src, dst) whose texts are similar enough."""
+def _possible(side_a: str, side_b: str) -> str:
+    """Whether bit sketches leave a link possible; sides name columns size and bits0, bits1 and so on.
+
+    Linked sets differ by at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes.
+    """
+    differing = " + ".join(f"bit_count(bits{i}_{side_a} ^ bits{i}_{side_b})" for i in range(SKETCH_WORDS))
+    sizes = f"size_{side_a}, size_{side_b}"
+    return (f"100 * least({sizes}) >= {PERCENT} * greatest({sizes}) "
+            f"and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * (size_{side_a} + size_{side_b})")
+
+
+def _links(pairs: DataFrame, keyed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of classes (src, dst) whose texts are similar enough; only their texts are moved."""
+    ends = pairs.select(F.col("src").alias("class")).union(pairs.select("dst")).distinct()
+    # A stored table has a known size, so few texts are picked out where they lie.
+    samples = stored(sets.join(ends, "class").groupBy("class").agg(F.min("doc").alias("doc")), "near-duplicate-samples")
+    texts = stored(keyed.select("doc", "text").join(samples, "doc").dropDuplicates(["class"]), "near-duplicate-texts")
     left = texts.select(F.col("class").alias("src"), F.col("text").alias("text_a"))
     right = texts.select(F.col("class").alias("dst"), F.col("text").alias("text_b"))
-    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "text_a", "text_b").mapInArrow(_compare, "src long, dst long")
+    compared = pairs.join(left, "src").join(right, "dst").select("src", "dst", "text_a", "text_b")
+    return stored(compared.mapInArrow(_compare, "src long, dst long"), "near-duplicate-links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -275,11 +291,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     met = stored(exchange(postings, parts, POSTING, _meet, CANDIDATE_SCHEMA), "near-duplicate-candidates")
 
     sets = summary.where("n_shingles > 0").select("doc_id", "doc", "class")
-    pairs = stored(met.where("a != b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "near-duplicate-pairs")
-    members = met.select("a").union(met.select("b")).distinct().withColumnRenamed("a", "class")
-    samples = sets.groupBy("class").agg(F.min("doc").alias("doc")).join(members, "class")
-    texts = stored(keyed.select("doc", "text").join(samples, "doc").dropDuplicates(["class"]), "near-duplicate-texts")
-    links = stored(_links(pairs, texts), "near-duplicate-links")
+    sketches = summary.where("n_shingles > 0").dropDuplicates(["class"]).select(
+        "class", F.col("n_shingles").alias("size"), *[F.col("sketch")[i].alias(f"bits{i}") for i in range(SKETCH_WORDS)])
+    a, b = (sketches.select(*[F.col(c).alias(f"{c}_{side}") for c in sketches.columns]) for side in "ab")
+    candidates = met.where("a != b").select(F.least("a", "b").alias("class_a"), F.greatest("a", "b").alias("class_b")).distinct()
+    pairs = stored(candidates.join(a, "class_a").join(b, "class_b").where(_possible("a", "b")).select(
+        F.col("class_a").alias("src"), F.col("class_b").alias("dst")), "near-duplicate-pairs")
+    links = _links(pairs, keyed, sets)
 
     def components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
@@ -291,17 +309,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     split = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     lists = stored(lists.join(split, "key"), "near-duplicate-lists")
     if not lists.isEmpty():
-        sketches = summary.where("n_shingles > 0").select("class", "sketch").join(lists.select("class").distinct(), "class").dropDuplicates(["class"])
-        words = [F.col("sketch")[i].alias(f"bits{i}") for i in range(SKETCH_WORDS)]
-        listed = lists.join(sketches, "class").select("key", "class", "size", "component", *words)
-        a, b = (listed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in listed.columns[1:]]) for side in "ab")
-        differing = " + ".join(f"bit_count(bits{i}_a ^ bits{i}_b)" for i in range(SKETCH_WORDS))
-        # Linked sets differ by at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes.
-        apart = a.join(b, (a["key"] == b["key"]) & F.expr(
-            f"component_a != component_b and class_a < class_b and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b) "
-            f"and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * (size_a + size_b)"))
+        listed = lists.drop("size").join(sketches, "class")
+        a, b = (listed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in listed.columns if c != "key"]) for side in "ab")
+        apart = a.join(b, (a["key"] == b["key"]) & F.expr(f"component_a != component_b and class_a < class_b and {_possible('a', 'b')}"))
         untried = apart.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")).distinct().join(pairs, ["src", "dst"], "left_anti")
-        links = links.unionByName(stored(_links(untried, texts), "near-duplicate-links"))
+        links = links.unionByName(_links(stored(untried, "near-duplicate-untried"), keyed, sets))
     found = sets.join(components(links), "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = found.join(smallest, "component").select("doc", "component_id").dropDuplicates(["doc"])
