@@ -272,13 +272,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Each document with the size of its shingle set and its component.
 
     ``docs`` has ``doc_id`` (a long) and ``text``; other columns are ignored.
-    Returns doc_id, doc (a key of the row), n_shingles and component_id, the
-    smallest doc_id that links lead to, its own included.
+    Returns doc_id, doc (a key of the row), n_shingles, component_id, the
+    smallest doc_id that links lead to, its own included, and component, a key
+    that no two components share.
 
     Words are separated by blanks; A to Z count as small letters. A text of
     fewer than five words is one shingle. Null and blank texts have none and
-    link with nothing. Rows may repeat, share an id or lack one; a component
-    without any id has none.
+    link with nothing; their component is null. Rows may repeat, share an id or
+    lack one; a component without any id has no component_id.
     """
     spark, parts = docs.sparkSession, partitions(docs)
     keyed = docs.select("doc_id", row_key().alias("doc"), "text")
@@ -316,19 +317,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         links = links.unionByName(_links(stored(untried, "near-duplicate-untried"), keyed, sets))
     found = sets.join(components(links), "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = found.join(smallest, "component").select("doc", "component_id").dropDuplicates(["doc"])
+    grouped = found.join(smallest, "component").select("doc", "component", "component_id").dropDuplicates(["doc"])
     return summary.where("part is null").join(grouped, "doc", "left").select(
-        "doc_id", "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "component")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component, that with the smallest id; all columns stay.
 
+    A document without an id stays only where its whole component has none.
     Texts without words all stay.
     """
     groups = near_duplicate_groups(docs)
-    first = F.struct("doc_id", "doc")
-    kept = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(first).alias("kept")).select(F.col("kept.doc").alias("_doc"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")
+    kept = groups.where("n_shingles > 0").groupBy("component").agg(F.min(first).alias("kept")).select(F.col("kept.doc").alias("_doc"))
     keyed = docs.withColumn("_row", row_key())
     worded = keyed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(kept, F.col("_row") == F.col("_doc"), "left_semi").dropDuplicates(["_row"])
     blank = keyed.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
@@ -337,4 +339,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate component of every document."""
-    return near_duplicate_groups(read_table(spark, base, "documents")).drop("doc")
+    return near_duplicate_groups(read_table(spark, base, "documents")).drop("doc", "component")

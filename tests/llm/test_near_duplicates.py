@@ -68,6 +68,13 @@ def test_one_of_each_group_stays(spark):
     assert kept == sorted({c for _, n, c in brute_force(pairs) if n})
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcdef"]
+    pairs = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, texts[3]), (None, texts[4]), (9, texts[4]), (8, texts[5])]
+    kept = [(r.doc_id, r.text[0]) for r in drop_near_duplicates(documents(spark, pairs)).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "a"), (None, "b"), (7, "c"), (7, "d"), (9, "e"), (8, "f")], key=str)
+
+
 def test_linked_sets_share_a_key():
     rng = random.Random(5)
     rarity = np.arange(near_duplicates.COUNTERS, dtype=np.uint64) % np.uint64(9000)
