@@ -1,7 +1,8 @@
 """Replacement of personal data by keyed surrogates.
 
-Addresses, phone numbers, card numbers, IP addresses and titled names are
-found by pattern. Each different entity of the corpus gets one surrogate,
+Addresses, phone numbers, card numbers, IP addresses and names are found by
+pattern; a name by its title, an introduction or the mail address after it.
+Further mentions of its words in the same document are found too. Each different entity of the corpus gets one surrogate,
 drawn from a keyed hash, and every mention of it gets that surrogate in the
 mention's own format, so a reader can still tell who is who:
 
@@ -27,7 +28,10 @@ from aerotide.sources.tables import read_table
 
 KEY_SETTING = "spark.aerotide.surrogateKey"
 
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа|Господин|Госпожа"
+TITLES = ("Mr|Mrs|Ms|Miss|Mx|Sir|Dr|Doctor|Prof|Professor|Herr|Herrn|Frau|Doktor|Professorin|Monsieur|Madame|Mademoiselle|Mme|Mlle|Docteur|"
+          "Señor|Señora|Señorita|Sr|Sra|Srta|Dra|Doctora|Profesor|Profesora|Signor|Signora|Dott|"
+          "господин|госпожа|Господин|Госпожа|доктор|Доктор|профессор|Профессор")
+INTRODUCTIONS = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # In order of preference where two could begin at one place. Each begins with a
 # cheap look at the next character, as most places begin none of them.
@@ -36,9 +40,15 @@ PATTERNS = {
     "ip": rf"(?=\d)(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
     "phone": r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<=\d[ .-])\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w))",
     "card": r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
-    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": (rf"(?=\p{{Lu}})(?:(?<=[\p{{L}}.] )(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{INTRODUCTIONS}) )(?!(?:{TITLES})(?!\p{{L}}))"
+             r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?|(?<!\p{L})\p{Lu}\p{L}++(?: \p{Lu}\p{L}++){1,2}(?= <[^\s<>@]{1,64}@))"),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Words that often begin a sentence; alone they name nobody, even if one stood after a title.
+COMMON = ("The|This|That|These|Those|There|Then|An|He|She|It|We|They|You|His|Her|In|On|At|But|And|If|When|As|For|To|Is|"
+          "Der|Die|Das|Er|Sie|Es|Wir|Ein|Eine|Und|Aber|Im|Le|La|Les|Il|Elle|Un|Une|El|Los|Las|Una|Он|Она|Они|Мы|Это|На|Но|По")
+# In documents with names, also every capitalised word that could repeat one.
+ANY_OR_WORD = rf"{ANY}|(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{COMMON})(?!\p{{L}}))\p{{Lu}}\p{{L}}++(?![A-Za-z0-9._%+-]*+@)"
 NUMBERS = ("phone", "card")
 
 # Letters that may stand for each other, by script and sound.
@@ -130,6 +140,17 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _mentions(keyed: DataFrame, pattern: str) -> DataFrame:
+    """What ``pattern`` finds in each different row, by place; each word of a name is a mention of its own."""
+    hits = F.posexplode(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("place", "hit")
+    found = keyed.select("_row", hits).dropDuplicates(["_row", "place"]).withColumn("kind", _kind(F.col("hit")))
+    # So a family name keeps its surrogate beside any first name.
+    words = F.when(F.col("kind") == "name", F.split("hit", " ")).otherwise(F.array("hit"))
+    country = F.length(F.regexp_extract("mention", r"^\+(\d{1,3})\D", 1))
+    return found.select("_row", "place", "kind", F.posexplode(words).alias("word", "mention")).withColumns(
+        {"value": _identity(F.col("kind"), F.col("mention")), "country": country})
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of mentions.
 
@@ -138,24 +159,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     # Names no caller would use, as all columns of the documents stay.
     keyed = docs.drop("n_replaced").withColumn("_row", row_key())
-    hits = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "hit")
-    found = keyed.select("_row", hits).dropDuplicates(["_row", "place"]).withColumn("kind", _kind(F.col("hit")))
-    # Each word of a name is an entity, so a family name keeps its surrogate beside any first name.
-    words = F.when(F.col("kind") == "name", F.split("hit", " ")).otherwise(F.array("hit"))
-    mentions = found.select("_row", "place", "kind", F.posexplode(words).alias("word", "mention"))
-    country = F.length(F.regexp_extract("mention", r"^\+(\d{1,3})\D", 1))
-    mentions = stored(mentions.withColumns({"value": _identity(F.col("kind"), F.col("mention")), "country": country}), "personal-data")
+    mentions = stored(_mentions(keyed, ANY), "personal-data")
     entities = mentions.groupBy("kind", "value").agg(F.max("country").alias("country"))
     surrogates = assign_surrogates(entities, key)
-    new = F.struct("word", _formatted(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
-    written = mentions.join(surrogates, ["kind", "value"]).groupBy("_row", "place").agg(
-        F.array_join(F.sort_array(F.collect_list(new))["new"], " ").alias("new"))
-    lists = written.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("_new"))
-    between = F.split("text", ANY, -1)
-    rebuilt = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["new"], F.lit("")))), "")
+    names = mentions.where("kind = 'name'").select("_row", "value", F.lit(True).alias("known")).distinct()
+    named = names.select("_row").distinct()
+    words = stored(_mentions(keyed.join(named, "_row", "left_semi"), ANY_OR_WORD).join(names, ["_row", "value"], "left")
+                   .withColumn("known", F.coalesce("known", F.col("kind") != "name")), "named-documents")
+    known = mentions.join(named, "_row", "left_anti").withColumn("named", F.lit(False)).unionByName(
+        words.where("known").drop("known").withColumn("named", F.lit(True)))
+    new = known.join(surrogates, ["kind", "value"]).select(
+        "_row", "place", "named", "word", _formatted(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"), F.lit(1).alias("replaced"))
+    kept = words.where("not known").select("_row", "place", F.lit(True).alias("named"), "word", F.col("mention").alias("new"), F.lit(0).alias("replaced"))
+    written = new.unionByName(kept).groupBy("_row", "place", "named").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("word", "new")))["new"], " ").alias("new"), F.max("replaced").alias("replaced"))
+    lists = written.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("_new"),
+                                        F.max("named").alias("_named"), F.sum("replaced").alias("_replaced"))
+
+    def rebuilt(pattern: str) -> Column:
+        between = F.split("text", pattern, -1)
+        return F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["new"], F.lit("")))), "")
+
     return keyed.join(lists, "_row", "left").withColumns({
-        "text": F.when(F.col("_new").isNull(), F.col("text")).otherwise(rebuilt),
-        "n_replaced": F.coalesce(F.size("_new"), F.lit(0)).cast("long"),
+        "text": F.when(F.col("_new").isNull(), F.col("text")).when(F.col("_named"), rebuilt(ANY_OR_WORD)).otherwise(rebuilt(ANY)),
+        "n_replaced": F.coalesce("_replaced", F.lit(0)).cast("long"),
     }).select(*[c for c in docs.columns if c != "n_replaced"], "n_replaced")
 
 

@@ -40,6 +40,20 @@ def test_formats_and_coreference(spark):
     assert replaced(spark, [TEXT], "another key")[0] != new
 
 
+def test_later_mentions_of_a_name(spark):
+    texts = ["Mrs. Maria Kovač came. Kovač left, and KOVAČ's mail to Éva@x.example stayed. The Rest too.", "Kovač is a word here.",
+             "Herr Dr. Weber, Prof. Lang; my name is Olga. Pia Roth <pia@x.example> wrote. Weber, Lang, Olga and Roth agree.",
+             "5 Elm Dr. The house. The door."]
+    one, two, three, four = replaced(spark, texts)
+    got = re.fullmatch(r"Mrs\. ([A-Z]\w+a) ([A-Z]\w+č) came\. (\w+) left, and (\w+)'s mail to \S+ stayed\. The Rest too\.", one)
+    assert got and got[2] == got[3] and got[4] == got[2].upper() and "Kovač" not in one, one
+    assert two == texts[1]
+    got = re.fullmatch(r"Herr Dr\. (\w+), Prof\. (\w+); my name is (\w+)\. (\w+) (\w+) <\S+> wrote\. (\w+), (\w+), (\w+) and (\w+) agree\.", three)
+    assert got and got.group(1, 2, 3, 5) == got.group(6, 7, 8, 9), three
+    assert not set(got.groups()) & {"Weber", "Lang", "Olga", "Pia", "Roth"}
+    assert four.endswith(" house. The door.")
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     # More short names than a first draw can keep apart.
     names = [a + b + c for a in "bcdfghjklm" for b in "aeiou" for c in "nt"]
