@@ -33,12 +33,18 @@ TITLES = ("Mr|Mrs|Ms|Miss|Mx|Sir|Dr|Doctor|Prof|Professor|Herr|Herrn|Frau|Doktor
           "господин|госпожа|Господин|Госпожа|доктор|Доктор|профессор|Профессор")
 INTRODUCTIONS = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Phone numbers without parentheses: in groups after a country code, after a plain area code, or after a leading 0.
+ABROAD = r"\+(?=(?:[ .-]?\d){8})\d{1,3}[ .-]\d{1,5}(?:[ .-]\d{2,8}){1,4}"
+PLAIN = r"[2-9]\d\d[ .-]\d{3}[ .-]\d{4}"
+TRUNK = (r"(?!0\d[./-](?:19|20)\d\d )0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d[ .-]\d{3}[ .-]\d\d[ .-]\d\d"
+         r"|\d{0,3}[ ./-]\d{3,4}[ .-]\d{3,4}|\d{1,4}[ ./-]\d{5,8})")
 # In order of preference where two could begin at one place. Each begins with a
 # cheap look at the next character, as most places begin none of them.
 PATTERNS = {
     "email": r"(?=[A-Za-z0-9._%+-])(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?=\d)(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
-    "phone": r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<=\d[ .-])\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w))",
+    "phone": (r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<=\d[ .-])(?!\d{3}[ .]\d{3}[ .]\d{3}(?!\d))\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)"
+              rf"|\+\d{{8,15}}(?!\w)|{ABROAD}(?!\w)|(?<!\w)(?<!\d[.,/:-])(?:{PLAIN}|{TRUNK})(?!\w))"),
     "card": r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "name": (rf"(?=\p{{Lu}})(?:(?<=[\p{{L}}.] )(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{INTRODUCTIONS}) )(?!(?:{TITLES})(?!\p{{L}}))"
              r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?|(?<!\p{L})\p{Lu}\p{L}++(?: \p{Lu}\p{L}++){1,2}(?= <[^\s<>@]{1,64}@))"),

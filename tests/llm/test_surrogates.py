@@ -54,6 +54,16 @@ def test_later_mentions_of_a_name(spark):
     assert four.endswith(" house. The door.")
 
 
+def test_phone_numbers_beside_other_numbers(spark):
+    phones = ["555-123-4567", "212.555.0147", "030 12345678", "06 12 34 56 78", "+33 6 12 34 56 78", "020 7946 0958", "+7 912 345-67-89", "+4930123456"]
+    others = ["2024-01-15", "01.02.2024 12:30", "15.01.2024", "01/2024 1500 EUR", "v1.2.3", "10.12.3456", "1 234 567 890 EUR", "$1,234,567.89", "12 500 000", "3.14159265"]
+    found = replaced(spark, [f"call {p}, or not" for p in phones] + [f"see {o}, or not" for o in others])
+    for old, new in zip(phones, found):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {old}, or not") and old not in new
+        assert sum(a != b for a, b in zip(new, f"call {old}, or not")) >= 4, new
+    assert found[len(phones):] == [f"see {o}, or not" for o in others]
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     # More short names than a first draw can keep apart.
     names = [a + b + c for a in "bcdfghjklm" for b in "aeiou" for c in "nt"]
