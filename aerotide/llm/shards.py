@@ -63,6 +63,11 @@ def placed(key: Column, tree: Tree) -> Column:
     return _least(regions)
 
 
+def numbering_block() -> Column:
+    """The block of a row; the text takes part, so rows that share an id or lack one spread over all blocks."""
+    return F.pmod(F.xxhash64("doc_id", "text", F.lit(-1)), F.lit(BLOCKS))
+
+
 def place_documents(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> DataFrame:
     """Each document's shard in ``tree``, its slot there, and its shard in ``grown``.
 
@@ -73,7 +78,7 @@ def place_documents(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> D
     The id alone decides, so rows that share an id, or lack one, share a
     shard; they get different slots. A null text has no bytes.
     """
-    block = F.pmod(F.xxhash64("doc_id", F.lit(-1)), F.lit(BLOCKS))
+    block = numbering_block()
     spots = placed(F.col("doc_id"), tree)
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from aerotide.llm.shards import document_shards, even_tree, place_documents, placed
+from aerotide.llm.shards import document_shards, even_tree, numbering_block, place_documents, placed
 from tests.llm.corpus import documents, made_up_docs
 
 
@@ -43,3 +43,8 @@ def test_documents(spark, small_dir):
     odd = documents(spark, pairs).withColumn("shard", F.lit("x")).withColumn("block", F.lit(0))
     assert_sound(place_documents(odd, even_tree(24), even_tree(25)).collect(), pairs)
     assert place_documents(documents(spark, []), even_tree(3)).collect() == []
+
+
+def test_rows_without_an_id_spread_over_blocks(spark):
+    docs = documents(spark, [(None, f"text {i}") for i in range(500)])
+    assert docs.select(numbering_block()).distinct().count() > 100
