@@ -120,9 +120,10 @@ def mask_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
-    """The secrets of every document: counts of the strict kinds, their digest, and all spans.
+    """The secrets of every document: counts of the strict kinds, their digest, all spans, and those that look live.
 
     Sources own the documents, and each document counts as a repository.
+    live_owners and live_repositories have a number for each of live_spans.
     """
     found = find_secrets(read_table(spark, base, "documents"), F.col("doc_id"), F.col("source"))
 
@@ -133,4 +134,6 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     strict = written(F.filter("secrets", lambda s: s["strict"]))
-    return found.select("doc_id", *map(count, STRICT), F.sha2(strict.cast("binary"), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+    live = F.filter("secrets", lambda s: s["live"])
+    return found.select("doc_id", *map(count, STRICT), F.sha2(strict.cast("binary"), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
+                        written(live).alias("live_spans"), *[F.array_join(live[c].cast("array<string>"), ",").alias(f"live_{c}") for c in ("owners", "repositories")])

@@ -70,6 +70,13 @@ def test_digests(spark, small_dir):
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s.startswith(k) for s in spans) for k in ("assign", "access", "hex")]
 
 
+def test_live_spans_are_told_from_examples(spark, tmp_path):
+    spark.createDataFrame(ROWS, DOCUMENT_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in document_secrets(spark, str(tmp_path)).where("doc_id in (3, 6, 8)").collect()}
+    assert rows[3].spans == "hex:4:44" and rows[3].live_spans == rows[3].live_owners == rows[8].live_spans == ""
+    assert rows[6].live_spans == rows[6].spans != "" and rows[6].live_owners == rows[6].live_repositories == "1,1"
+
+
 def test_odd_and_empty_tables(spark):
     pairs = made_up_docs(7)
     assert find_secrets(documents(spark, pairs), F.col("doc_id"), F.col("source")).count() == len(pairs)
