@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotide.llm.bpe import VOCABULARY, encode_documents
+from aerotide.llm.bpe import VOCABULARY, decode_documents, encode_documents
 from aerotide.llm.decontaminate import drop_contaminated
 from aerotide.llm.near_duplicates import drop_near_duplicates
 from aerotide.llm.quality import keep_good_documents
@@ -41,8 +41,9 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and tokens of each document."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """doc_id, tokens and decoded_sha256 of each document: the digest of what its tokens decode to, to hold against the text."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select("doc_id", "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

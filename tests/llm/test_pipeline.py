@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENT_SCHEMA
 
@@ -25,4 +27,6 @@ def test_each_stage_takes_effect(spark, tmp_path):
         left.append(sorted(r.doc_id for r in docs.collect()))
     assert left == [[1, 2, 3, 4], [1, 3, 4], [1, 4], [1, 4]]
     assert {r.text for r in docs.collect()} == {prose(0), f"{prose(300)} [SECRET]"}
-    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 4]
+    digests = {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in docs.collect()}
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == [1, 4] and {r.doc_id: r.decoded_sha256 for r in rows} == digests
