@@ -16,7 +16,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -25,12 +25,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotide.llm.text_arrays import slices, text_bytes
+from aerotide.llm.text_arrays import slices
 from aerotide.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# A task forgets its encoded pieces and pairs beyond so many.
+# Encoded pieces and pairs are forgotten once there are so many.
 REMEMBERED = 400_000
+DECODED_TOKENS = 1 << 18
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
@@ -140,16 +141,19 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     Special tokens are ordinary text. Null and empty texts have no tokens.
     Rows may repeat or share an id; other columns are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))  # as large as the vocabulary
+    # As large as the vocabulary. A worker process keeps the value, and so what the encoder remembers, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(vocabulary)})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairEncoder(ranks.value)
-        quick, general = piece_splitters()
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"], held["splitters"] = PairEncoder(held["ranks"]), piece_splitters()
+        encoder, (quick, general) = held["encoder"], held["splitters"]
+        beyond = re.compile("[\U00010000-\U0010ffff]")
         for batch in batches:
             for part in slices(batch):
-                data, _ = text_bytes(part.column("text"))
-                split = general.findall if len(data) and data.max() >= 0xF0 else quick.findall
-                found = [np.array(encoder.encode_pieces(split(text or "")), np.int32) for text in part.column("text").to_pylist()]
+                found = [np.array(encoder.encode_pieces((general if beyond.search(text) else quick).findall(text)), np.int32)
+                         for text in part.column("text").fill_null("").to_pylist()]
                 bounds = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["doc_id", "tokens"])
@@ -159,18 +163,22 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id, tokens and decoded, the bytes that the tokens stand for; null tokens decode to nothing."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    ranks = read_ranks(vocabulary)
+    table = [b""] * (max(ranks.values()) + 1)
+    for raw, rank in ranks.items():
+        table[rank] = raw
+    shared = encoded.sparkSession.sparkContext.broadcast(table)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = [b""] * (max(ranks.value.values()) + 1)
-        for raw, rank in ranks.value.items():
-            token[rank] = raw
+        token = shared.value
         for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                ids = one.column("tokens").flatten().to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [*one.columns, pa.array([b"".join(map(token.__getitem__, ids))], pa.binary())], ["doc_id", "tokens", "decoded"])
+            tokens = batch.column("tokens")
+            # Documents are taken up together until they hold so many tokens.
+            held = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy()) // DECODED_TOKENS
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), batch.num_rows]):
+                some = batch.slice(start, stop - start)
+                decoded = [b"".join(map(token.__getitem__, ids or ())) for ids in some.column("tokens").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(decoded, pa.binary())], ["doc_id", "tokens", "decoded"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(work, "doc_id long, tokens array<int>, decoded binary")
 

@@ -11,7 +11,6 @@ in it. Words are maximal runs of bytes other than space and 0x09 to 0x0D.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +52,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+# A plain dictionary, since a cached function would be looked up by name on executors, which need not have this package.
+POWERS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` and of its inverse, remembered."""
+    if (base, size) in POWERS:
+        return POWERS[base, size]
     inverse = pow(base, -1, 1 << 64)
     both = []
     for factor in (base, inverse):
         steps = np.full(size, factor, np.uint64)
         steps[0] = 1
         both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+    POWERS.clear()  # of the last size only; sizes are powers of two and long texts are rare
+    return POWERS.setdefault((base, size), (both[0], both[1]))
 
 
 class RollingHash:

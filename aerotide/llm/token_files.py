@@ -13,8 +13,9 @@ tasks only, on any storage it can reach.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,51 +31,46 @@ from aerotide.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-# A task forgets the ids of stretches it has seen once they hold so many characters.
-REMEMBERED_CHARACTERS = 8_000_000
+# The ids of stretches seen before are forgotten once there are so many.
+REMEMBERED = 800_000
 SEGMENT_SCHEMA = ("file int, before long, size int, doc_ids array<long>, lengths array<int>, "
                   "words binary, blocks array<int>")
+# Letters below this code point have one composed form, so words of them need no normalisation.
+LATIN_END = "\u0250"
+# Byte-level models spell a byte that doesn't print as a character from U+0100 on.
+SPELLED = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class StretchEncoder:
-    """Encodes texts with a tokenizer, each different stretch between blanks only once.
+class StretchEncoder(dict):
+    """Ids of the stretches of text between blanks, each encoded once and remembered; 32 bits an id.
 
-    The tokenizer has to drop white space and split letters from marks, as those
-    with word ends do. Ids are bytes, 32 bits each.
+    For tokenizers that lower-case words, drop white space, and split letters
+    from marks before a byte-level model.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.characters = 0
-
-    @staticmethod
-    def _parts(stretch: str) -> tuple[str, str]:
-        """A plain word in lower case and the mark after it, where the two can be encoded apart."""
-        if stretch.isascii():
-            if stretch.isalpha():
-                return stretch.lower(), ""
-            if stretch[-1] in ".,;:!?" and stretch[:-1].isalpha():
-                return stretch[:-1].lower(), stretch[-1]
-        return stretch, ""
-
-    def _learn(self, stretches: set[str]) -> None:
-        parts = {stretch: self._parts(stretch) for stretch in stretches if stretch}
-        new = list(set(chain.from_iterable(parts.values())) - self.known.keys() - {""})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known[""] = b""
-        self.known.update((part, np.array(one.ids, np.uint32).tobytes()) for part, one in zip(new, found))
-        self.known.update((stretch, self.known[word] + self.known[mark]) for stretch, (word, mark) in parts.items())
-        self.characters += sum(map(len, stretches))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if self.characters > REMEMBERED_CHARACTERS:
-            self.known.clear()
-            self.characters = 0
-        stretches = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*stretches) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, some)) for some in stretches]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, stretch: str) -> bytes:
+        word = stretch.rstrip(punctuation)
+        if not word.isalpha() or max(word) >= LATIN_END or not word.lower().isalpha():
+            ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids if stretch else []
+        elif word != stretch:
+            # The marks after a word are encoded apart from it.
+            found = self[stretch] = self[word] + self[stretch[len(word):]]
+            return found
+        else:
+            spelled = word.lower().encode().decode("latin-1").translate(SPELLED)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        found = self[stretch] = array("I", ids).tobytes()
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, path: str, end: int = END_OF_DOCUMENT) -> None:
@@ -86,14 +82,18 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end: int = END_OF_
     Other columns are ignored.
     """
     with open(vocabulary, encoding="utf-8") as definition:
-        shared = docs.sparkSession.sparkContext.broadcast(definition.read())  # as large as the vocabulary
+        # As large as the vocabulary. A worker process keeps the value, and so the encoder, from task to task.
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": definition.read()})
     last = np.array([end], np.uint32).tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = StretchEncoder(shared.value), 0
+        held, before = shared.value, 0
+        if "encoder" not in held:
+            held["encoder"] = StretchEncoder(held["definition"])
+        encoder = held["encoder"]
         for batch in batches:
             for part in slices(batch):
-                found = [ids + last for ids in encoder.encode(part.column("text").to_pylist())]
+                found = [encoder.encode(text) + last for text in part.column("text").to_pylist()]
                 ids = np.frombuffer(b"".join(found), np.uint32)
                 words, blocks = word_aligned.encode(ids)
                 yield pa.RecordBatch.from_pylist([{

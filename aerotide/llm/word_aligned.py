@@ -27,19 +27,21 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     need = np.searchsorted((np.uint64(1) << BITS[:-1].astype(np.uint64)) - np.uint64(1), low)
     need[numbers > LOW] = ESCAPE - 1
     # At each place, the selector for the most numbers that all fit; blocks end words early.
-    place = np.arange(size)
-    stop = np.minimum((place // BLOCK + 1) * BLOCK, size)
-    selector = np.full(size, ESCAPE - 1, np.int8)
+    rows = -(-size // BLOCK)
+    table = np.zeros((rows, 1 + BLOCK + PER_WORD[0]), np.int8)
+    table[:, 1:BLOCK + 1] = np.pad(need, (0, rows * BLOCK - size)).reshape(rows, BLOCK)
+    selector = np.full((rows, BLOCK), ESCAPE - 1, np.int8)
     for choice in range(ESCAPE - 2, int(need.min()) - 1, -1):
-        large = np.append(0, np.cumsum(need > choice))
-        selector[large[np.minimum(place + PER_WORD[choice], stop)] == large[:-1]] = choice
+        large = np.cumsum(table > choice, axis=1, dtype=np.int16)
+        selector[large[:, PER_WORD[choice]:PER_WORD[choice] + BLOCK] == large[:, :BLOCK]] = choice
+    selector, place = selector.ravel(), np.arange(size)
     # All blocks step from word to word together.
     begins = np.zeros(size, bool)
     at = np.arange(0, size, BLOCK)
     while len(at):
         begins[at] = True
         following = at + PER_WORD[selector[at]]
-        at = following[following < stop[at]]
+        at = following[(following < size) & (following // BLOCK == at // BLOCK)]
     first = np.flatnonzero(begins)
     chosen = selector[first]
     lengths = np.diff(np.append(first, size))
