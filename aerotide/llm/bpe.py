@@ -79,6 +79,7 @@ class PairEncoder:
             self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
         self.shorter = _Remembered(self._shorter)
+        self.halves = _Remembered(self._halves)
         self.fits = _Remembered(self._fits)
         self.pieces = _Remembered(self._piece)
 
@@ -87,16 +88,30 @@ class PairEncoder:
         token = self.token[rank]
         return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
-    def _fits(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the bytes of two neighbours gives back these two tokens."""
-        left, right = self.token[pair[0]], self.token[pair[1]]
-        parts = list(left + right)
+    def _halves(self, rank: int) -> tuple[int, int]:
+        """The two tokens whose merge gives this one."""
+        parts = list(self.token[rank])
         while len(parts) > 2:
-            rank, at = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 40:
-                return False
+            _, at = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right] and left + right not in self.ranks
+        return self.ranks[parts[0]], self.ranks[parts[1]]
+
+    def _fits(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the bytes of two neighbours gives back these two tokens.
+
+        It does unless the parts at their border would have merged first. The
+        merges are undone from the last one on, to see which parts met there.
+        """
+        (left, right), limit = pair, 1 << 40
+        while True:
+            if self.ranks.get(self.token[left] + self.token[right], limit) < limit:
+                return False
+            if len(self.token[left]) > 1 and (left > right or len(self.token[right]) == 1):
+                limit, left = left, self.halves[left][1]
+            elif len(self.token[right]) > 1:
+                limit, right = right + 1, self.halves[right][0]  # of equal merges the left one comes first
+            else:
+                return True
 
     def _piece(self, piece: str) -> list[int]:
         return self.encode(piece.encode().decode("latin-1"))

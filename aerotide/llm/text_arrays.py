@@ -66,7 +66,8 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         steps = np.full(size, factor, np.uint64)
         steps[0] = 1
         both.append(np.cumprod(steps, dtype=np.uint64))
-    POWERS.clear()  # of the last size only; sizes are powers of two and long texts are rare
+    if len(POWERS) > 3:
+        POWERS.clear()
     return POWERS.setdefault((base, size), (both[0], both[1]))
 
 
