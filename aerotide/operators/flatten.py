@@ -111,7 +111,12 @@ def rejects(payloads: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def records(payloads: DataFrame, spec: FeedSpec, with_index: bool = True) -> DataFrame:
     """Wire records of the feed's accepted payloads, keyed by payload and position."""
-    p = parse(payloads, spec).where(F.col("reason").isNull())
+    return parsed_records(parse(payloads, spec), spec, with_index)
+
+
+def parsed_records(parsed: DataFrame, spec: FeedSpec, with_index: bool = True) -> DataFrame:
+    """As :func:`records`, from payloads that :func:`parse` has been through."""
+    p = parsed.where(F.col("reason").isNull())
     carry = [F.col(c) for c in ("payload_id", "city", "latitude", "longitude", "ingested_at", "run_id")]
     cell_type = "struct<metric: string, cell: variant, unit: string>"
     if spec.block == "current":

@@ -74,28 +74,25 @@ def publish_feed(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, targe
     have another shape: a function of (accepted payloads, spec) returning
     wire records (with ``payload_id`` optional), checked before publishing.
     """
+    # The bodies are parsed once, for the rejects, the records and the list of runs.
     parsed = flatten.parse(payloads, spec)
-    tables.append(
-        parsed.where(F.col("reason").isNotNull()).select("payload_id", "pipeline", "run_id", "reason"),
-        targets.quarantine,
-    )
+    parsed = (parsed if parser else parsed.drop("body")).persist(StorageLevel.MEMORY_AND_DISK)
+    rejected, accepted = parsed.where("reason is not null"), parsed.where("reason is null")
     if parser is None:
-        records = flatten.records(payloads, spec, with_index=False)
+        records = flatten.parsed_records(parsed, spec, with_index=False)
     else:
-        accepted = parsed.where(F.col("reason").isNull()).select(*payloads.columns)
-        records = checked_records(parser(accepted, spec))
-    records = records.withColumn("_run_id", F.col("run_id"))
-    encoded = messages.encode(records).withColumn(
+        records = checked_records(parser(accepted.select(*payloads.columns), spec))
+    encoded = messages.encode(records.withColumn("_run_id", F.col("run_id"))).withColumn(
         "partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        tables.append(rejected.select("payload_id", "pipeline", "run_id", "reason"), targets.quarantine)
         topic_log.publish(spark, encoded.select("key", "value"), spec.topic, targets.topic_log, partitions, fmt, options)
         per_shard = encoded.groupBy(F.col("_run_id").alias("run_id"), F.col("partition").alias("shard")).agg(
             F.count(F.lit(1)).alias("expected_count")
         )
-        accepted_runs = parsed.where(F.col("reason").isNull()).select("run_id").distinct()
         # A run whose accepted payloads hold no records still reports, with 0.
-        silent = accepted_runs.join(per_shard.select("run_id").distinct(), "run_id", "left_anti").select(
+        silent = accepted.select("run_id").distinct().join(per_shard.select("run_id").distinct(), "run_id", "left_anti").select(
             "run_id", F.lit(0).cast("int").alias("shard"), F.lit(0).cast("bigint").alias("expected_count")
         )
         manifest = per_shard.unionByName(silent).select(
@@ -105,6 +102,7 @@ def publish_feed(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, targe
         tables.append(manifest, targets.manifest)
     finally:
         encoded.unpersist()
+        parsed.unpersist()
     return produced_counts(spark, targets, spec.pipeline)
 
 

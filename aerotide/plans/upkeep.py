@@ -11,14 +11,15 @@ to be replaced.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import contextmanager
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotide.functions import month_key
-from aerotide.session import ensure_checkpoint_dir, materialize
+from aerotide.session import ensure_checkpoint_dir, materialize, new_work_dir
+from aerotide.sinks.tables import overwrite_partitions, partition_columns, settings
 
 # Retention cutoff and lake-archive cutoff used for the bundled tables.
 RETENTION_CUTOFF = "2025-07-15 00:00:00"
@@ -32,6 +33,9 @@ def _instant(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(str(text).replace("Z", "+00:00").replace(" ", "T"))
 
 
+# Table property that names the folder of a move under way.
+MOVE_NOTE = "aerotide.move"
+
 # How the catalog writes a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -64,28 +68,6 @@ def drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]]
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clause}")
 
 
-@contextmanager
-def _settings(spark: SparkSession, **settings: str):
-    """Session settings for one statement (``insertInto`` reads them, not writer options)."""
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def _overwrite_partitions(df: DataFrame, table: str, columns: list[str]) -> None:
-    """Replace only the partitions present in ``df``."""
-    with _settings(df.sparkSession, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        df.select(*columns).write.insertInto(table, overwrite=True)
-
-
 def apply_retention(spark: SparkSession, table: str, cutoff: str = RETENTION_CUTOFF) -> None:
     """Keep only rows with ``event_time >= cutoff`` in a month-partitioned table.
 
@@ -106,7 +88,7 @@ def apply_retention(spark: SparkSession, table: str, cutoff: str = RETENTION_CUT
         (F.col("event_month") == cut_month) & (F.col("event_time") >= F.lit(str(cutoff)).cast("timestamp"))
     ))
     kept_specs = {tuple(sorted(s.items())) for s in partitions_of(kept, [k for k in boundary[0]])}
-    _overwrite_partitions(kept, table, current.columns)
+    overwrite_partitions(kept, table)
     drop_partitions(spark, table, [s for s in boundary if tuple(sorted(s.items())) not in kept_specs])
 
 
@@ -121,48 +103,89 @@ def compact_lake(
     archive: str,
     cutoff: str = ARCHIVE_CUTOFF,
     rows_per_file: int = ARCHIVE_ROWS_PER_FILE,
+    after_step: Callable[[str], None] | None = None,
 ) -> None:
     """Move lake rows with ``event_time < cutoff`` from ``live`` into ``archive``.
 
-    The archive (partitioned like the lake, by city and domain) is written
-    first, in files of at most ``rows_per_file`` rows, range-partitioned on
-    (city, domain, event_time) so that a city holding many rows is spread
-    over several writers. Only then are the live partitions that held old
-    rows rewritten with their newer rows, or dropped when none remain. At no
-    point is a row in neither table; :func:`lake_view` reads both without
-    doubles during the move.
-
-    A lake that is also partitioned by ``load_id`` can be compacted again after
-    a stop at any point: such a partition gains no rows after its load, so what
-    the archive holds from the partition's oldest live row on was copied by the
-    stopped run and is replaced.
+    The job first writes down what the partitions it touches will hold, in both
+    tables, and notes that place in the live table's properties. Only then are
+    the archive's partitions replaced, then the live ones, and emptied ones
+    dropped. A run that finds such a note completes that move before its own,
+    so a stop at any point loses and doubles nothing, however the tables are
+    partitioned. At no point is a row in neither table; :func:`lake_view` reads
+    both without doubles during the move.
+
+    A live partition that gained rows between a stop and the repeat is reported
+    as an error instead of being replaced; lakes partitioned by load have none.
+    Archive files hold at most ``rows_per_file`` rows, and a city with many
+    rows is spread over several writers. ``after_step`` is called with the name
+    of each finished step, for recovery drills.
     """
-    ensure_checkpoint_dir(spark)
-    bound = F.lit(str(cutoff)).cast("timestamp")
-    table = spark.table(live)
-    columns = table.columns
-    live_specs = partitions(spark, live)
-    part_cols = list(live_specs[0]) if live_specs else ["city", "domain"]
-    old = table.where(F.col("event_time") < bound)
-    archived = spark.table(archive)
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part_cols]
-    with _settings(spark, **{"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-        if "load_id" in part_cols:
-            oldest = old.groupBy(*[F.col(c).alias(f"_{c}") for c in part_cols]).agg(F.min("event_time").alias("_oldest"))
-            before = archived.join(oldest, same).where(F.col("event_time") < F.col("_oldest")).select(*archived.columns)
-            content = materialize(before.unionByName(old.select(*archived.columns)))
-            _overwrite_partitions(content.repartitionByRange("city", "domain", "event_time"), archive, archived.columns)
-        else:
-            old.repartitionByRange("city", "domain", "event_time").select(*archived.columns).write.insertInto(archive)
-    touched = old.select(*part_cols).distinct()
-    moved = touched.select(*[F.col(c).alias(f"_{c}") for c in part_cols])
-    remaining = materialize(table.where(F.col("event_time") >= bound).join(moved, same, "left_semi"))
-    touched_specs = partitions_of(touched, part_cols)
-    kept = {tuple(sorted(s.items())) for s in partitions_of(remaining, part_cols)}
-    _overwrite_partitions(remaining, live, columns)
-    emptied = {tuple(sorted(s.items())) for s in touched_specs} - kept
-    drop_partitions(spark, live, [s for s in live_specs
-                                  if tuple(sorted((k, v) for k, v in s.items() if k in part_cols)) in emptied])
+    done = after_step or (lambda step: None)
+    open_move = _open_move(spark, live)
+    if open_move:
+        _complete_move(spark, live, archive, open_move, rows_per_file, done)
+    plan = new_work_dir(spark, "lake-move")
+    if _plan_move(spark, live, archive, cutoff, plan):
+        done("planned")
+        spark.sql(f"ALTER TABLE {live} SET TBLPROPERTIES ('{MOVE_NOTE}' = '{plan}')")
+        done("noted")
+        _complete_move(spark, live, archive, plan, rows_per_file, done)
+
+
+def _open_move(spark: SparkSession, live: str) -> str | None:
+    found = spark.sql(f"SHOW TBLPROPERTIES {live}").where(F.col("key") == MOVE_NOTE).first()
+    return found.value if found else None
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equal partitions; a null value is one of its own."""
+    condition = F.lit(True)
+    for c in columns:
+        condition &= left[c].eqNullSafe(right[c])
+    return condition
+
+
+def _plan_move(spark: SparkSession, live: str, archive: str, cutoff: str, plan: str) -> bool:
+    """Write the coming content of all touched partitions under ``plan``; False if there is nothing to move."""
+    table, archived = spark.table(live), spark.table(archive)
+    old = F.col("event_time") < F.lit(str(cutoff)).cast("timestamp")
+    live_parts, archive_parts = partition_columns(spark, live), partition_columns(spark, archive)
+    counts = table.groupBy(*live_parts).agg(F.count("*").alias("rows_before"), F.count_if(~old | old.isNull()).alias("rows_after"))
+    counts.where("rows_after < rows_before").write.parquet(f"{plan}/touched")
+    touched = spark.read.parquet(f"{plan}/touched")
+    if touched.isEmpty():
+        return False
+    moved = table.where(old).select(*archived.columns)
+    receiving = moved.groupBy(*archive_parts).agg(F.min("event_time").alias("oldest"))
+    received = _same(archived, receiving, archive_parts)
+    if "load_id" in archive_parts:
+        # A load's partition gains no rows later, so what the archive has of it from here on are copies of these rows.
+        received &= archived["event_time"] < receiving["oldest"]
+    held = archived.join(receiving, received, "left_semi")
+    held.unionByName(moved).write.parquet(f"{plan}/archive")
+    table.where(~old | old.isNull()).join(touched, _same(table, touched, live_parts), "left_semi").write.parquet(f"{plan}/live")
+    return True
+
+
+def _complete_move(spark: SparkSession, live: str, archive: str, plan: str, rows_per_file: int, done: Callable[[str], None]) -> None:
+    """Bring both tables to the planned content; each step may be repeated."""
+    parts = partition_columns(spark, live)
+    touched = spark.read.parquet(f"{plan}/touched")
+    now = spark.table(live).groupBy(*parts).count()
+    changed = touched.join(now, _same(touched, now, parts)).where("count not in (rows_before, rows_after)")
+    if not changed.isEmpty():
+        raise RuntimeError(f"{live} gained rows in partitions that the move planned under {plan} would replace")
+    with settings(spark, **{"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        content = spark.read.schema(spark.table(archive).schema).parquet(f"{plan}/archive")
+        overwrite_partitions(content.repartitionByRange("city", "domain", "event_time"), archive)
+    done("archived")
+    remaining = spark.read.schema(spark.table(live).schema).parquet(f"{plan}/live")
+    overwrite_partitions(remaining.repartitionByRange("city", "domain", "event_time"), live)
+    done("replaced")
+    drop_partitions(spark, live, partitions_of(touched.where("rows_after = 0"), parts))
+    done("dropped")
+    spark.sql(f"ALTER TABLE {live} UNSET TBLPROPERTIES IF EXISTS ('{MOVE_NOTE}')")
 
 
 def lake_view(spark: SparkSession, live: str, archive: str, cutoff: str = ARCHIVE_CUTOFF) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Append-only Parquet tables written by the jobs (quarantine, manifest, keyed tables)."""
+"""Writes to Parquet folders and catalog tables that replace whole partitions or append."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -21,3 +23,35 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
     """
     (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
+
+
+@contextmanager
+def settings(spark: SparkSession, **changed: str):
+    """Session settings for one statement (``insertInto`` reads them, not writer options)."""
+    previous = {k: spark.conf.get(k, None) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of a catalog table that are present in ``df``; the catalog learns new ones."""
+    spark = df.sparkSession
+    with settings(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a catalog table."""
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
