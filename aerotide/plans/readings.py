@@ -38,7 +38,7 @@ def _not_nan(col: str = "value") -> F.Column:
     return ~F.isnan(F.col(col))
 
 
-def _latest_sql(table: str, where: str = "TRUE") -> str:
+def latest_sql(table: str, where: str = "TRUE") -> str:
     """DuckDB CTE body picking each reading's latest version (same tie order as Spark)."""
     return f"""
     SELECT * FROM (
@@ -50,7 +50,7 @@ def _latest_sql(table: str, where: str = "TRUE") -> str:
       FROM {table} WHERE {where}) WHERE rn = 1"""
 
 
-def _sql_nan(column: str) -> str:
+def sql_nan(column: str) -> str:
     """NaN test for the DuckDB SQL; compares text because DuckDB folds isnan() on
     Parquet views from column statistics that do not record NaN."""
     return f"(lower(CAST({column} AS VARCHAR)) IN ('nan', '-nan'))"
@@ -75,7 +75,7 @@ def latest_reading_version(spark: SparkSession, base: str) -> DataFrame:
 LATEST_READING_VERSION_SQL = f"""
 SELECT city, event_time, metric, latitude, longitude, value, unit, ingested_at,
        versions, distinct_ingests
-FROM ({_latest_sql('hourly_weather_metrics')})
+FROM ({latest_sql('hourly_weather_metrics')})
 """
 
 
@@ -107,13 +107,13 @@ def daily_precipitation_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 DAILY_AVG_TEMPERATURE_DEDUP_SQL = f"""
 SELECT {_UTC_DAY} AS day, city, avg(CAST(value AS DOUBLE)) AS avg_temperature_c, count(*) AS hours
-FROM ({_latest_sql('hourly_weather_metrics', "metric = 'temperature_c'")})
+FROM ({latest_sql('hourly_weather_metrics', "metric = 'temperature_c'")})
 GROUP BY 1, 2
 """
 
 DAILY_PRECIPITATION_DEDUP_SQL = f"""
 SELECT {_UTC_DAY} AS day, city, sum(CAST(value AS DOUBLE)) AS total_precipitation_mm, count(*) AS hours
-FROM ({_latest_sql('hourly_weather_metrics', "metric = 'precipitation_mm'")})
+FROM ({latest_sql('hourly_weather_metrics', "metric = 'precipitation_mm'")})
 GROUP BY 1, 2
 """
 
@@ -154,7 +154,7 @@ SELECT city, event_time,
 """ + ",\n".join(
     f"  CAST(max(value) FILTER (WHERE metric = '{m}') AS DOUBLE) AS {m}" for m in HOURLY_WEATHER_METRICS
 ) + f"""
-FROM ({_latest_sql('hourly_weather_metrics')})
+FROM ({latest_sql('hourly_weather_metrics')})
 WHERE metric IN ({', '.join(repr(m) for m in HOURLY_WEATHER_METRICS)})
 GROUP BY city, event_time
 """
@@ -182,11 +182,11 @@ WITH w AS (
   SELECT city, event_time,
     CAST(max(value) FILTER (WHERE metric = 'temperature_c') AS DOUBLE) AS temperature_c,
     CAST(max(value) FILTER (WHERE metric = 'wind_speed_kmh') AS DOUBLE) AS wind_speed_kmh
-  FROM ({_latest_sql('hourly_weather_metrics', "metric IN ('temperature_c', 'wind_speed_kmh')")})
+  FROM ({latest_sql('hourly_weather_metrics', "metric IN ('temperature_c', 'wind_speed_kmh')")})
   GROUP BY city, event_time),
 a AS (
   SELECT city, event_time, CAST(value AS DOUBLE) AS pm2_5
-  FROM ({_latest_sql('air_quality_metrics', "metric = 'pm2_5'")}))
+  FROM ({latest_sql('air_quality_metrics', "metric = 'pm2_5'")}))
 SELECT w.city, w.event_time, temperature_c, wind_speed_kmh, pm2_5
 FROM w JOIN a ON w.city = a.city AND w.event_time = a.event_time
 """
@@ -221,7 +221,7 @@ def wind_pm25_correlation(spark: SparkSession, base: str) -> DataFrame:
 WIND_PM25_CORRELATION_SQL = f"""
 WITH j AS ({WEATHER_AIR_HOURLY_JOIN_SQL}),
 p AS (SELECT * FROM j WHERE wind_speed_kmh IS NOT NULL AND pm2_5 IS NOT NULL
-      AND NOT {_sql_nan('wind_speed_kmh')} AND NOT {_sql_nan('pm2_5')})
+      AND NOT {sql_nan('wind_speed_kmh')} AND NOT {sql_nan('pm2_5')})
 SELECT city, count(*) AS pairs,
   CASE WHEN count(*) >= 3 AND var_pop(wind_speed_kmh) > 0 AND var_pop(pm2_5) > 0
        THEN corr(wind_speed_kmh, pm2_5) END AS correlation
@@ -253,13 +253,13 @@ def monthly_city_climate(spark: SparkSession, base: str) -> DataFrame:
 
 MONTHLY_CITY_CLIMATE_SQL = f"""
 WITH l AS (
-  SELECT event_time, city, metric, value FROM ({_latest_sql('hourly_weather_metrics')})
+  SELECT event_time, city, metric, value FROM ({latest_sql('hourly_weather_metrics')})
   UNION ALL
-  SELECT event_time, city, metric, value FROM ({_latest_sql('air_quality_metrics')}))
+  SELECT event_time, city, metric, value FROM ({latest_sql('air_quality_metrics')}))
 SELECT CAST({_UTC_MONTH} AS INTEGER) AS event_month, city, metric, count(*) AS readings,
   avg(CAST(value AS DOUBLE)) AS mean_value, min(CAST(value AS DOUBLE)) AS min_value,
   max(CAST(value AS DOUBLE)) AS max_value, stddev_samp(CAST(value AS DOUBLE)) AS stddev_value
-FROM l WHERE NOT {_sql_nan('value')}
+FROM l WHERE NOT {sql_nan('value')}
 GROUP BY 1, 2, 3
 """
 
@@ -283,8 +283,8 @@ def temperature_anomaly(spark: SparkSession, base: str) -> DataFrame:
 TEMPERATURE_ANOMALY_SQL = f"""
 WITH d AS (
   SELECT city, {_UTC_DAY} AS day, avg(CAST(value AS DOUBLE)) AS day_mean
-  FROM ({_latest_sql('hourly_weather_metrics', "metric = 'temperature_c'")})
-  WHERE NOT {_sql_nan('value')} GROUP BY 1, 2)
+  FROM ({latest_sql('hourly_weather_metrics', "metric = 'temperature_c'")})
+  WHERE NOT {sql_nan('value')} GROUP BY 1, 2)
 SELECT city, day, day_mean,
   avg(day_mean) OVER (PARTITION BY city, year(day) * 100 + month(day)) AS month_mean,
   day_mean - avg(day_mean) OVER (PARTITION BY city, year(day) * 100 + month(day)) AS anomaly
@@ -316,7 +316,7 @@ def pm25_exceedance_hours(spark: SparkSession, base: str, threshold: float = PM2
 
 _LATEST_PM25_SQL = f"""
   SELECT city, event_time, CAST(value AS DOUBLE) AS value
-  FROM ({_latest_sql('air_quality_metrics', "metric = 'pm2_5'")}) WHERE NOT {_sql_nan('value')}"""
+  FROM ({latest_sql('air_quality_metrics', "metric = 'pm2_5'")}) WHERE NOT {sql_nan('value')}"""
 
 PM25_EXCEEDANCE_HOURS_SQL = f"""
 SELECT city, {_UTC_DAY} AS day, count(*) AS hours_reported,
@@ -500,7 +500,7 @@ def forecast_revision_spread(spark: SparkSession, base: str) -> DataFrame:
 
 FORECAST_REVISION_SPREAD_SQL = f"""
 WITH c AS (SELECT city, event_time, metric, ingested_at, CAST(value AS DOUBLE) AS value
-           FROM hourly_weather_metrics WHERE NOT {_sql_nan('value')}),
+           FROM hourly_weather_metrics WHERE NOT {sql_nan('value')}),
 f AS (SELECT city, event_time, metric, ingested_at, max(value) AS top, min(value) AS lo
       FROM c GROUP BY 1, 2, 3, 4)
 SELECT city, event_time, metric, count(*) AS fetches, min(lo) AS min_value, max(top) AS max_value,
@@ -618,7 +618,7 @@ def upsert_latest_readings(spark: SparkSession, base: str, path: str | None = No
 HOURLY_GAP_FILL_SQL = f"""
 WITH l AS (
   SELECT city, metric, event_time, CAST(value AS DOUBLE) AS value
-  FROM ({_latest_sql('hourly_weather_metrics')}) WHERE NOT {_sql_nan('value')}),
+  FROM ({latest_sql('hourly_weather_metrics')}) WHERE NOT {sql_nan('value')}),
 s AS (SELECT city, metric, min(event_time) AS f, max(event_time) AS t FROM l GROUP BY 1, 2),
 g AS (SELECT city, metric, unnest(generate_series(f, t, INTERVAL 1 HOUR)) AS event_time FROM s)
 SELECT g.city, g.metric, g.event_time,
@@ -631,7 +631,7 @@ FROM g LEFT JOIN l ON g.city = l.city AND g.metric = l.metric AND g.event_time =
 FORECAST_BIAS_CORRECTION_SQL = f"""
 WITH c AS (
   SELECT city, event_time, metric, ingested_at, CAST(value AS DOUBLE) AS value
-  FROM hourly_weather_metrics WHERE NOT {_sql_nan('value')}),
+  FROM hourly_weather_metrics WHERE NOT {sql_nan('value')}),
 r AS (SELECT *, row_number() OVER (PARTITION BY city, event_time, metric ORDER BY ingested_at DESC, value DESC) AS rn
       FROM c),
 o AS (SELECT city, event_time, metric, value AS observed FROM r WHERE rn = 1 AND ingested_at >= event_time),
