@@ -245,15 +245,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([piece.column("src"), piece.column("dst")], ["src", "dst"]).filter(pa.array(hit, pa.bool_()))
 
 
+def _differing(side_a: str, side_b: str) -> str:
+    """The number of bits in which two sketches differ."""
+    return " + ".join(f"bit_count(bits{i}_{side_a} ^ bits{i}_{side_b})" for i in range(SKETCH_WORDS))
+
+
 def _possible(side_a: str, side_b: str) -> str:
     """Whether bit sketches leave a link possible; sides name columns size and bits0, bits1 and so on.
 
     Linked sets differ by at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes.
     """
-    differing = " + ".join(f"bit_count(bits{i}_{side_a} ^ bits{i}_{side_b})" for i in range(SKETCH_WORDS))
     sizes = f"size_{side_a}, size_{side_b}"
     return (f"100 * least({sizes}) >= {PERCENT} * greatest({sizes}) "
-            f"and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * (size_{side_a} + size_{side_b})")
+            f"and {100 + PERCENT} * ({_differing(side_a, side_b)}) <= {100 - PERCENT} * (size_{side_a} + size_{side_b})")
 
 
 def _links(pairs: DataFrame, keyed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -297,13 +301,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     a, b = (sketches.select(*[F.col(c).alias(f"{c}_{side}") for c in sketches.columns]) for side in "ab")
     candidates = met.where("a != b").select(F.least("a", "b").alias("class_a"), F.greatest("a", "b").alias("class_b")).distinct()
     pairs = stored(candidates.join(a, "class_a").join(b, "class_b").where(_possible("a", "b")).select(
-        F.col("class_a").alias("src"), F.col("class_b").alias("dst")), "near-duplicate-pairs")
-    links = _links(pairs, keyed, sets)
+        F.col("class_a").alias("src"), F.col("class_b").alias("dst"), F.expr(_differing("a", "b")).alias("differing")), "near-duplicate-pairs")
 
     def components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
         return connected_components(ends, edges).select(F.col("id").alias("class"), "component")
 
+    # Each class is compared with its closest partner first; most other pairs are then connected already.
+    closest = pairs.groupBy("dst").agg(F.min(F.struct("differing", "src")).alias("best")).select("best.src", "dst")
+    links = _links(stored(closest, "near-duplicate-closest"), keyed, sets)
+    joined = stored(components(links), "near-duplicate-joined")
+    ends = pairs.select("src", "dst")
+    for end in ("src", "dst"):
+        ends = ends.join(joined.select(F.col("class").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
+    loose = ends.where("coalesce(src_component, src) != coalesce(dst_component, dst)").select("src", "dst").join(closest, ["src", "dst"], "left_anti")
+    links = links.unionByName(_links(stored(loose, "near-duplicate-loose"), keyed, sets))
+
     # Long lists whose members are not all connected yet.
     lists = met.where("size > 0").select("key", F.col("a").alias("class"), "size").join(components(links), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aerotide.llm.text_arrays import mix
+
 TYPES = {"long": np.int64, "int": np.int32}
 
 
@@ -22,9 +24,18 @@ def packed_schema(fields: dict[str, str]) -> str:
     return ", ".join(["part int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
 
 
+def target_part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each 64-bit key.
+
+    Keys are scrambled first: the smallest of several hashes, as anchors are,
+    would mostly fall into the first partition.
+    """
+    return ((mix(keys.view(np.uint64)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
 def pack(keys: np.ndarray, parts: int, fields: dict[str, str], records: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per target partition; records with equal 64-bit ``keys`` meet in one partition."""
-    part = ((keys.astype(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    part = target_part(keys, parts)
     order = np.argsort(part, kind="stable")
     ids, first = np.unique(part[order], return_index=True)
     offsets = np.append(first, len(order)).astype(np.int32)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotide.llm.anchors import anchored_runs
-from aerotide.llm.packed import exchange, group_starts, pack, packed_schema, partitions
+from aerotide.llm.packed import exchange, group_starts, pack, packed_schema, partitions, target_part
 from aerotide.llm.storage import row_key, stored
 from aerotide.llm.text_arrays import WORD_CODE, slices, text_bytes, text_of_each
 from aerotide.sources.tables import read_table
@@ -140,10 +140,9 @@ def _stretches(length: int, parts: int):
                 offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 source = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)
                 seed = flat.field("seed").to_numpy()
-                part = ((seed.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 taken = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[source])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part), pa.array(piece.column("doc").to_numpy()[text]), pa.array(piece.column("place").to_numpy()[text]),
+                    [pa.array(target_part(seed, parts)), pa.array(piece.column("doc").to_numpy()[text]), pa.array(piece.column("place").to_numpy()[text]),
                      pa.array(start), pa.array(seed), taken],
                     ["part", "doc", "place", "start", "seed", "bytes"])
 
