@@ -159,12 +159,13 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     Only the text counts. Null and empty texts get the score of a text without
     words. Rows may repeat or share an id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    # Of fixed size, and a plain tuple, since executors need not have the model's class.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                raw, _ = raw_scores(shared.value, features(piece.column("text")))
+                raw, _ = raw_scores(Model(*shared.value), features(piece.column("text")))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(chances(raw).astype(float))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, score double")
