@@ -1,14 +1,14 @@
 """Placement of documents on shards by a weighted hash tree.
 
-The shards form a tree of regions, racks and shards. Every shard draws an
-exponential waiting time from a hash of the document's id, faster the heavier
-it is; a rack's time is the least of its shards', a region's the least of its
-racks'. A document descends to the least time at each level, which lands on
-every subtree in proportion to its weight.
-
-A change of weight alters only the draws of the shards concerned and of the
-subtrees above them: a grown or new shard takes documents from all others, a
-reduced one gives some up, and no document moves between the others.
+The shards form a tree of regions, racks and shards. A document draws an
+exponential waiting time for every region from a hash of its id, faster the
+heavier the region is, and goes to the first; there it draws for the racks in
+the same way, and then for the shards. A subtree weighs as much as its shards
+together, so each gets documents in proportion to its weight.
+
+Where weights change, only documents of the subtrees concerned move: a shift of
+weight between the shards of one rack moves nothing out of that rack, and a new
+region takes documents from the others without any move between those.
 """
 
 from __future__ import annotations
@@ -46,21 +46,26 @@ def placed(key: Column, tree: Tree) -> Column:
     Subtrees of weight 0 get nothing; a tree without weight is an error.
     """
 
-    def leaf(region: int, rack: int, shard: int, weight: float) -> Column:
-        # The upper 53 bits of the hash, as a number strictly between 0 and 1.
-        chance = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-        return F.struct((-F.log(chance) / F.lit(float(weight))).alias("time"), F.lit(region).alias("region"),
-                        F.lit(rack).alias("rack"), F.lit(shard).alias("shard"))
-
-    regions = []
+    def first(level: str, nodes: dict[int, tuple[float, dict[str, Column]]]) -> dict[str, Column] | None:
+        """The node with the shortest waiting time, with what was drawn below it."""
+        waiting = []
+        for node, (weight, below) in nodes.items():
+            if weight > 0:
+                # The upper 53 bits of the hash, as a number strictly between 0 and 1.
+                chance = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(node)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+                waiting.append(F.struct((-F.log(chance) / F.lit(float(weight))).alias("time"), F.lit(node).alias(level),
+                                        *[drawn.alias(name) for name, drawn in below.items()]))
+        names = [level, *next((below for weight, below in nodes.values() if weight > 0), {})]
+        return {name: _least(waiting)[name] for name in names} if waiting else None
+
+    regions = {}
     for region, racks in tree.items():
-        times = [_least(some) for rack, shards in racks.items()
-                 if (some := [leaf(region, rack, s, w) for s, w in shards.items() if w > 0])]
-        if times:
-            regions.append(_least(times))
-    if not regions:
+        inside = {rack: (sum(shards.values()), first("shard", {s: (w, {}) for s, w in shards.items()}) or {}) for rack, shards in racks.items()}
+        regions[region] = (sum(weight for weight, _ in inside.values()), first("rack", inside) or {})
+    drawn = first("region", regions)
+    if drawn is None:
         raise ValueError("no shard has a weight above 0")
-    return _least(regions)
+    return F.struct(*[drawn[name].alias(name) for name in ("region", "rack", "shard")])
 
 
 def numbering_block() -> Column:

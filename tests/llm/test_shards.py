@@ -13,15 +13,28 @@ from tests.llm.corpus import documents, made_up_docs
 
 
 def test_weights_and_movement(spark):
-    old = {0: {0: {0: 1.0, 1: 2.0}, 1: {2: 1.0}}, 1: {2: {3: 4.0, 9: 0.0}}}
-    new = {0: {0: {0: 1.0, 1: 3.0}, 1: {2: 1.0}}, 1: {2: {3: 4.0, 9: 0.0}}}
-    rows = spark.range(20000).select(placed(F.col("id"), old).alias("a"), placed(F.col("id"), new).alias("b")).collect()
-    share = Counter(r.a.shard for r in rows)
-    for shard, weight in ((0, 1), (1, 2), (2, 1), (3, 4)):
-        assert abs(share[shard] / 20000 - weight / 8) < 0.02
-    moved = [r for r in rows if r.a.shard != r.b.shard]
-    assert moved and all(r.b.shard == 1 for r in moved)
-    assert all((r.a.region, r.a.rack) == {0: (0, 0), 1: (0, 0), 2: (0, 1), 3: (1, 2)}[r.a.shard] for r in rows)
+    old = {0: {0: {0: 1.0, 1: 2.0}, 1: {2: 1.0}}, 1: {2: {3: 3.0, 4: 1.0, 9: 0.0}}}
+    changed = {
+        "swapped": {0: {0: {0: 2.0, 1: 1.0}, 1: {2: 1.0}}, 1: {2: {3: 3.0, 4: 1.0, 9: 0.0}}},
+        "heavier": {0: {0: {0: 1.0, 1: 4.0}, 1: {2: 1.0}}, 1: {2: {3: 3.0, 4: 1.0, 9: 0.0}}},
+        "region": old | {7: {5: {12: 2.0}}},
+    }
+    rows = spark.range(20000).select(placed(F.col("id"), old).alias("old"), *[placed(F.col("id"), t).alias(n) for n, t in changed.items()]).collect()
+    for name, tree in (("old", old), *changed.items()):
+        share = Counter((r[name].region, r[name].rack, r[name].shard) for r in rows)
+        weights = {(region, rack, s): w for region, racks in tree.items() for rack, shards in racks.items() for s, w in shards.items() if w}
+        assert share.keys() == weights.keys()
+        assert all(abs(share[k] / 20000 - w / sum(weights.values())) < 0.02 for k, w in weights.items())
+    # Weights swapped inside a rack move nothing out of it, and nothing elsewhere.
+    moved = [r for r in rows if r.old != r.swapped]
+    assert moved and all(r.old.rack == r.swapped.rack == 0 for r in moved)
+    # A heavier region only gains, and nothing moves inside the other one.
+    moved = [r for r in rows if r.old != r.heavier]
+    assert moved and all(r.heavier.region == 0 for r in moved)
+    assert all(r.heavier.shard == 1 for r in moved if r.old.rack == r.heavier.rack)
+    # A new region takes documents only into itself.
+    moved = [r for r in rows if r.old != r.region]
+    assert moved and all(r.region.shard == 12 for r in moved)
     with pytest.raises(ValueError):
         placed(F.col("id"), {0: {0: {0: 0.0}}})
 
