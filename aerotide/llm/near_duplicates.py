@@ -260,12 +260,25 @@ def _possible(side_a: str, side_b: str) -> str:
             f"and {100 + PERCENT} * ({_differing(side_a, side_b)}) <= {100 - PERCENT} * (size_{side_a} + size_{side_b})")
 
 
+def _likely(keyed: DataFrame, samples: DataFrame) -> DataFrame:
+    """The documents of ``samples`` and few others, picked out where they lie.
+
+    Each sample sets one of 2^26 marks. They fit a table of at most 2^20 rows,
+    so it can be sent to every executor at any scale. Beyond some fifty million
+    samples most marks are set, and ever more other texts pass as well.
+    """
+    slot, mark = F.shiftrightunsigned("doc", 44), F.expr("shiftleft(1L, cast(doc & 63 as int))")
+    marks = samples.groupBy(slot.alias("slot")).agg(F.bit_or(mark).alias("marks"))
+    return keyed.select("doc", "text", slot.alias("slot"), mark.alias("mark")).join(F.broadcast(marks), "slot").where(
+        F.col("marks").bitwiseAND(F.col("mark")) != 0).select("doc", "text")
+
+
 def _links(pairs: DataFrame, keyed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of classes (src, dst) whose texts are similar enough; only their texts are moved."""
+    """The pairs of classes (src, dst) whose texts are similar enough; hardly any other texts are moved."""
     ends = pairs.select(F.col("src").alias("class")).union(pairs.select("dst")).distinct()
-    # A stored table has a known size, so few texts are picked out where they lie.
     samples = stored(sets.join(ends, "class").groupBy("class").agg(F.min("doc").alias("doc")), "near-duplicate-samples")
-    texts = stored(keyed.select("doc", "text").join(samples, "doc").dropDuplicates(["class"]), "near-duplicate-texts")
+    # Repeated rows merge before the join, which then needs no exchange of its own.
+    texts = stored(_likely(keyed, samples).dropDuplicates(["doc"]).join(samples, "doc").select("class", "text"), "near-duplicate-texts")
     left = texts.select(F.col("class").alias("src"), F.col("text").alias("text_a"))
     right = texts.select(F.col("class").alias("dst"), F.col("text").alias("text_b"))
     compared = pairs.join(left, "src").join(right, "dst").select("src", "dst", "text_a", "text_b")
