@@ -89,7 +89,8 @@ def ingest_all_feeds(spark: SparkSession, base: str, database: str | None = None
                       for spec, tables in feeds.values()])
 
 
-def _stored_rows(spark: SparkSession, feeds: dict[str, tuple[FeedSpec, FeedTables]], archive: bool = False) -> DataFrame:
+def stored_rows(spark: SparkSession, feeds: dict[str, tuple[FeedSpec, FeedTables]], archive: bool = False) -> DataFrame:
+    """All visible rows of every feed with their pipeline and store."""
     return _together([both_stores(spark, tables, archive).select(F.lit(name).alias("pipeline"), "*")
                       for name, (_, tables) in feeds.items()]).select("pipeline", "store", *STORED_COLUMNS)
 
@@ -97,18 +98,25 @@ def _stored_rows(spark: SparkSession, feeds: dict[str, tuple[FeedSpec, FeedTable
 STORED_COLUMNS = ("event_time", "city", "latitude", "longitude", "domain", "metric", "value", "unit", "source", "ingested_at", "run_id")
 
 
+def load_all_topics(spark: SparkSession, base: str, database: str | None = None) -> dict[str, tuple[FeedSpec, FeedTables]]:
+    """Load what every feed's topic holds beyond the last load; returns the feeds as :func:`open_feeds` does."""
+    feeds = open_feeds(spark, base, database)
+    for spec, tables in feeds.values():
+        load_stream(topic_stream(spark, table_pattern(table_path(base, "topic_messages")), (spec.topic,)), tables)
+    return feeds
+
+
 def retain_and_archive_loaded_feeds(spark: SparkSession, base: str, cutoff: str = UPKEEP_CUTOFF, database: str | None = None) -> DataFrame:
     """Load every topic into its tables, drop serving rows before ``cutoff``, move such lake rows to the archive.
 
     Returns every row then stored. Repeated with the same cutoff, or after a
     stop at any point, it loses and doubles nothing.
     """
-    feeds = open_feeds(spark, base, database)
-    for spec, tables in feeds.values():
-        load_stream(topic_stream(spark, table_pattern(table_path(base, "topic_messages")), (spec.topic,)), tables)
+    feeds = load_all_topics(spark, base, database)
+    for _, tables in feeds.values():
         apply_retention(spark, tables.serving, cutoff)
         compact_lake(spark, tables.lake, tables.archive, cutoff)
-    return _stored_rows(spark, feeds, archive=True)
+    return stored_rows(spark, feeds, archive=True)
 
 
 class Stopped(RuntimeError):
@@ -148,4 +156,4 @@ def load_both_sinks_atomically(spark: SparkSession, base: str, stop_day: str = S
             load_by_day(spark, messages, tables, stop_day, stop)
         except Stopped:
             pass
-    return _stored_rows(spark, feeds)
+    return stored_rows(spark, feeds)

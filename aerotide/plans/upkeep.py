@@ -122,9 +122,7 @@ def compact_lake(
     of each finished step, for recovery drills.
     """
     done = after_step or (lambda step: None)
-    open_move = _open_move(spark, live)
-    if open_move:
-        _complete_move(spark, live, archive, open_move, rows_per_file, done)
+    finish_open_move(spark, live, archive, rows_per_file, done)
     plan = new_work_dir(spark, "lake-move")
     if _plan_move(spark, live, archive, cutoff, plan):
         done("planned")
@@ -133,9 +131,12 @@ def compact_lake(
         _complete_move(spark, live, archive, plan, rows_per_file, done)
 
 
-def _open_move(spark: SparkSession, live: str) -> str | None:
+def finish_open_move(spark: SparkSession, live: str, archive: str, rows_per_file: int = ARCHIVE_ROWS_PER_FILE,
+                     done: Callable[[str], None] = lambda step: None) -> None:
+    """Complete the move that a stopped :func:`compact_lake` left behind, if there is one."""
     found = spark.sql(f"SHOW TBLPROPERTIES {live}").where(F.col("key") == MOVE_NOTE).first()
-    return found.value if found else None
+    if found:
+        _complete_move(spark, live, archive, found.value, rows_per_file, done)
 
 
 def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -57,6 +60,12 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def in_partitions(rows: DataFrame, partitions: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` of the given partitions (or, by an anti-join, of others); a null value is a partition of its own."""
+    named = partitions.toDF(*[f"{c}_listed" for c in partitions.columns])
+    return rows.join(named, reduce(and_, [F.col(c).eqNullSafe(F.col(f"{c}_listed")) for c in partitions.columns]), how)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

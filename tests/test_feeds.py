@@ -77,7 +77,7 @@ def test_both_stores_or_neither(spark, table_dir):
     assert any(spark.table(t.serving).count() > spark.table(t.lake).count() for _, t in opened.values())
     for spec, tables in opened.values():
         feeds.load_by_day(spark, spark.read.parquet(f"{table_dir}/topic_messages.parquet").where(F.col("topic") == spec.topic), tables)
-    assert_same_rows(rows_of_spark(feeds._stored_rows(spark, opened)), stored(spark, table_dir, {"serving": F.lit(True), "lake": F.lit(True)}))
+    assert_same_rows(rows_of_spark(feeds.stored_rows(spark, opened)), stored(spark, table_dir, {"serving": F.lit(True), "lake": F.lit(True)}))
 
 
 @pytest.mark.parametrize("by_load", [False, True])
