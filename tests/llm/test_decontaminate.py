@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aerotide.llm.decontaminate import alignment, drop_contaminated, edit_budget, find_benchmark_passages
+from aerotide.llm.decontaminate import EDIT_RATE, alignment, drop_contaminated, find_benchmark_passages
 from tests.llm.corpus import documents, made_up_docs
 
 
@@ -41,7 +41,7 @@ def test_alignment(item, extra, budget):
 def test_finds_every_passage_within_its_budget(spark):
     rng = random.Random(4)
     items = [(i, " ".join("".join(rng.choices("abcdeé", k=rng.randint(2, 7))) for _ in range(rng.randint(3, 25)))) for i in range(12)]
-    pairs = [(i, t) for i, t in made_up_docs(3, count=30)]
+    pairs = [(i, t) for i, t in made_up_docs(3, count=30)] + [(90, "um zwölf."), (91, "zwolf"), (92, "x7Q"), (93, "7 q")]
     for k in range(60):
         text = list(rng.choice(items)[1])
         for _ in range(rng.randint(0, len(text) // 9)):
@@ -49,7 +49,7 @@ def test_finds_every_passage_within_its_budget(spark):
             text[at:at + 1] = rng.choice(["", "x", "yz", "A"])
         lead, tail = (" ".join(rng.choices(["foo", "bar", "baz"], k=rng.randint(0, 20))) for _ in range(2))
         pairs.append((100 + k, lead + "".join(c.upper() if c.isascii() else c for c in text) + tail))
-    benchmark = spark.createDataFrame([*items, (90, None), (91, ""), (92, "short"), (None, "no id at all"), items[0]], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items, (90, None), (91, ""), (92, "Zwölf"), (93, "7q"), (None, "no id at all"), items[0]], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_benchmark_passages(documents(spark, pairs), benchmark).collect()}
 
     def plain(text):
@@ -57,10 +57,24 @@ def test_finds_every_passage_within_its_budget(spark):
                        .replace("\x0b", " ").replace("\x0c", " ")).encode()
 
     expected = {(d, i) for d, t in pairs for i, item in items
-                if fewest_edits(plain(item), plain(t or "")) <= edit_budget(len(item.encode()))}
+                if fewest_edits(plain(item), plain(t or "")) <= int(len(item.encode()) * EDIT_RATE)}
+    expected |= {(90, 92), (92, 93)}
     assert found == expected and len(expected) > 20
 
 
+def test_long_parts_of_an_item(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
+    held = {1: words[:50], 2: words[9:80], 3: words[120:], 4: words[:15], 5: words, 6: words[60:125]}
+    pairs = [(i, "before " + " ".join(w) + " after") for i, w in held.items()]
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words))], "item_id long, text string")
+    found = find_benchmark_passages(documents(spark, pairs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d, i) for d in (1, 2, 3, 5, 6) for i in (1, 2)}
+    texts = dict(pairs)
+    exact = [r for r in found if r.edits == 0]
+    assert exact and all(texts[r.doc_id][r.first:r.last] == " ".join(words)[r.part_first:r.part_last] for r in exact)
+
+
 def test_contaminated_documents_go(spark):
     item = "the quick brown fox jumps over the lazy dog again and again"
     pairs = [(1, f"so {item}!"), (2, "clean"), (3, None), (2, "clean"), (None, item.replace("lazy", "lazi"))]
