@@ -19,6 +19,7 @@ Without the key nobody can link a surrogate to its original.
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,15 @@ KEY_SETTING = "spark.aerotide.surrogateKey"
 
 TITLES = ("Mr|Mrs|Ms|Miss|Mx|Sir|Dr|Doctor|Prof|Professor|Herr|Herrn|Frau|Doktor|Professorin|Monsieur|Madame|Mademoiselle|Mme|Mlle|Docteur|"
           "Señor|Señora|Señorita|Sr|Sra|Srta|Dra|Doctora|Profesor|Profesora|Signor|Signora|Dott|"
+          "κύριος|κυρία|Κύριος|Κυρία|պարոն|տիկին|Պարոն|Տիկին|"
           "господин|госпожа|Господин|Госпожа|доктор|Доктор|профессор|Профессор")
 INTRODUCTIONS = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # Phone numbers without parentheses: in groups after a country code, after a plain area code, or after a leading 0.
 ABROAD = r"\+(?=(?:[ .-]?\d){8})\d{1,3}[ .-]\d{1,5}(?:[ .-]\d{2,8}){1,4}"
 PLAIN = r"[2-9]\d\d[ .-]\d{3}[ .-]\d{4}"
+# Social security numbers are treated as phone numbers are.
+SOCIAL = r"\d{3}-\d\d-\d{4}"
 TRUNK = (r"(?!0\d[./-](?:19|20)\d\d )0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d[ .-]\d{3}[ .-]\d\d[ .-]\d\d"
          r"|\d{0,3}[ ./-]\d{3,4}[ .-]\d{3,4}|\d{1,4}[ ./-]\d{5,8})")
 # In order of preference where two could begin at one place. Each begins with a
@@ -44,7 +48,7 @@ PATTERNS = {
     "email": r"(?=[A-Za-z0-9._%+-])(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?=\d)(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
     "phone": (r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<=\d[ .-])(?!\d{3}[ .]\d{3}[ .]\d{3}(?!\d))\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)"
-              rf"|\+\d{{8,15}}(?!\w)|{ABROAD}(?!\w)|(?<!\w)(?<!\d[.,/:-])(?:{PLAIN}|{TRUNK})(?!\w))"),
+              rf"|\+\d{{8,15}}(?!\w)|{ABROAD}(?!\w)|(?<!\w)(?<!\d[.,/:-])(?:{PLAIN}|{SOCIAL}|{TRUNK})(?!\w))"),
     "card": r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "name": (rf"(?=\p{{Lu}})(?:(?<=[\p{{L}}.] )(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{INTRODUCTIONS}) )(?!(?:{TITLES})(?!\p{{L}}))"
              r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?|(?<!\p{L})\p{Lu}\p{L}++(?: \p{Lu}\p{L}++){1,2}(?= <[^\s<>@]{1,64}@))"),
@@ -57,8 +61,14 @@ COMMON = ("The|This|That|These|Those|There|Then|An|He|She|It|We|They|You|His|Her
 ANY_OR_WORD = rf"{ANY}|(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{COMMON})(?!\p{{L}}))\p{{Lu}}\p{{L}}++(?![A-Za-z0-9._%+-]*+@)"
 NUMBERS = ("phone", "card")
 
-# Letters that may stand for each other, by script and sound.
-LETTERS = ("bcdfghjklmnpqrstvwxz", "aeiouy", "бвгджзклмнпрстфхцчш", "аеиоуыэюя")
+# Letters that may stand for each other: consonants and vowels of each script that writes names with capitals.
+# Other letters of a script, such as accented ones, are replaced by its vowels.
+LETTERS = {
+    "Latin": ("bcdfghjklmnpqrstvwxz", "aeiouy"),
+    "Cyrillic": ("бвгджзклмнпрстфхцчш", "аеиоуыэюя"),
+    "Greek": ("βγδζθκλμνξπρστφχψ", "αεηιουω"),
+    "Armenian": ("բգդզթժլխծկհձղճմնշչպջռսվտրցփքֆ", "աեէըիոօ"),
+}
 
 
 def _kind(value: Column) -> Column:
@@ -96,13 +106,18 @@ def _draw(kind: Column, value: Column, country: Column, attempt: int, key: str)
 
     def character(c: Column, place: Column) -> Column:
         swapped = F.when(c.between("0", "9"), pick("0123456789", place))
-        for letters in LETTERS:
+        for letters in sum(LETTERS.values(), ()):
             swapped = swapped.when(F.contains(F.lit(letters), c), pick(letters, place))
-        return F.when((place < kept) | (place >= tail), c).otherwise(swapped.when(c.rlike(r"\p{L}"), pick(LETTERS[1], place)).otherwise(c))
+        for script, (_, vowels) in LETTERS.items():
+            swapped = swapped.when(c.rlike(rf"\p{{Is{script}}}"), pick(vowels, place))
+        return F.when((place < kept) | (place >= tail), c).otherwise(swapped.when(c.rlike(r"\p{L}"), pick(LETTERS["Latin"][1], place)).otherwise(c))
 
     text = F.array_join(F.transform(F.split(value, ""), character), "")
     # A few letters more once draws keep colliding: short names have few equals.
-    extra = F.concat(*[pick(LETTERS[i % 2], F.lit(-1 - i)) for i in range(2 * max(0, attempt - 1))], F.lit(""))
+    def more(script: str) -> Column:
+        return F.concat(*[pick(LETTERS[script][i % 2], F.lit(-1 - i)) for i in range(2 * max(0, attempt - 1))], F.lit(""))
+
+    extra = reduce(lambda done, script: F.when(value.rlike(rf"^\p{{Is{script}}}"), more(script)).otherwise(done), LETTERS, more("Latin"))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda o, i: (F.pmod(F.xxhash64(digest, i), F.lit(254)) + 1).cast("string")), ".")
     body = F.substring(text, F.lit(1), F.length(text) - 1)
     # The last digit mends the check sum.
@@ -193,5 +208,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, base: str) -> DataFrame:
-    """All documents with their personal data replaced, keyed by the session's surrogate key."""
-    return replace_personal_data(read_table(spark, base, "documents"), spark.conf.get(KEY_SETTING, "set a key of your own"))
+    """All documents with their personal data replaced, keyed by the session's surrogate key.
+
+    Without one a random key is drawn for this call, so nobody can repeat the
+    draws, and another call gives other surrogates.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or token_hex(32)
+    return replace_personal_data(read_table(spark, base, "documents"), key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -54,8 +55,17 @@ def test_later_mentions_of_a_name(spark):
     assert four.endswith(" house. The door.")
 
 
+def test_names_keep_their_script(spark):
+    names = {"Greek": "Παπαδόπουλος", "Armenian": "Հակոբյան", "Cyrillic": "Щёголев", "Latin": "Østergård"}
+    found = replaced(spark, [f"Mr. {name} and κυρία {name}." for name in names.values()])
+    for name, text in zip(names.values(), found):
+        one, two = re.fullmatch(r"Mr\. (\w+) and κυρία (\w+)\.", text).groups()
+        scripts = {unicodedata.name(c).split()[0] for c in one}
+        assert one == two != name and len(one) >= len(name) and scripts == {unicodedata.name(name[0]).split()[0]}, text
+
+
 def test_phone_numbers_beside_other_numbers(spark):
-    phones = ["555-123-4567", "212.555.0147", "030 12345678", "06 12 34 56 78", "+33 6 12 34 56 78", "020 7946 0958", "+7 912 345-67-89", "+4930123456"]
+    phones = ["555-123-4567", "212.555.0147", "030 12345678", "06 12 34 56 78", "+33 6 12 34 56 78", "020 7946 0958", "+7 912 345-67-89", "+4930123456", "078-05-1120"]
     others = ["2024-01-15", "01.02.2024 12:30", "15.01.2024", "01/2024 1500 EUR", "v1.2.3", "10.12.3456", "1 234 567 890 EUR", "$1,234,567.89", "12 500 000", "3.14159265"]
     found = replaced(spark, [f"call {p}, or not" for p in phones] + [f"see {o}, or not" for o in others])
     for old, new in zip(phones, found):
@@ -66,11 +76,12 @@ def test_phone_numbers_beside_other_numbers(spark):
 
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     # More short names than a first draw can keep apart.
-    names = [a + b + c for a in "bcdfghjklm" for b in "aeiou" for c in "nt"]
+    names = [a + b + c for a in "bcdfghjklm" for b in "aeiou" for c in "nt"] + [a + b + "ς" for a in "βγδζθκλμ" for b in "αεηιου"]
     entities = spark.createDataFrame([("name", n, 0) for n in names], "kind string, value string, country int")
     rows = assign_surrogates(entities, "k").collect()
     assert sorted(r.value for r in rows) == sorted(names)
     assert len({r.surrogate for r in rows}) == len(names) and not {r.surrogate for r in rows} & set(names)
+    assert all((r.surrogate[0] > "z") == (r.value[0] > "z") for r in rows)
 
 
 def test_clean_and_odd_documents_stay(spark):
