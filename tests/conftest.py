@@ -110,3 +110,8 @@ def assert_same_rows(actual, expected, ordered=False):
 def assert_matches_sql(spark_df, base: str, sql: str, ordered=False):
     expected = [tuple(r) for r in duck_for(base).execute(sql).fetchall()]
     assert_same_rows(rows_of_spark(spark_df), expected, ordered=ordered)
+
+
+def exchanges_by_key(df) -> int:
+    """How many times the plan of ``df`` deals rows out by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
