@@ -36,6 +36,15 @@ def response_readings(payloads: DataFrame, spec: FeedSpec) -> DataFrame:
     return serving_form(best.select(*READING_KEY, "best.*")).select(*SERVING_COLUMNS)
 
 
+def lacking(found: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``found`` readings that ``held`` has no row of.
+
+    Stored readings take far more memory than their compressed files, so they
+    are merged from shuffled partitions and never broadcast whole.
+    """
+    return found.join(held.select(*READING_KEY).distinct().hint("merge"), list(READING_KEY), "left_anti")
+
+
 def add_missing_readings(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, serving_table: str, quarantine: str) -> DataFrame:
     """Append the readings that ``serving_table`` lacks and return them; repeated, it adds nothing.
 
@@ -45,8 +54,8 @@ def add_missing_readings(spark: SparkSession, payloads: DataFrame, spec: FeedSpe
     tables.append(flatten.rejects(payloads, spec), quarantine)
     found = materialize(response_readings(payloads, spec))
     months = [m for (m,) in found.select("event_month").distinct().collect()]  # one for each month touched
-    held = spark.table(serving_table).where(F.col("event_month").isin(months)).select(*READING_KEY)
-    missing = materialize(found.join(held, list(READING_KEY), "left_anti").select(*SERVING_COLUMNS))
+    held = spark.table(serving_table).where(F.col("event_month").isin(months))
+    missing = materialize(lacking(found, held).select(*SERVING_COLUMNS))
     (missing.repartitionByRange("event_month", "city", "event_time").sortWithinPartitions("event_month", "city", "event_time", "metric")
      .select(*spark.table(serving_table).columns).write.insertInto(serving_table))
     return missing

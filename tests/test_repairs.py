@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotide.operators import flatten, messages
 from aerotide.plans import repairs, upkeep
+from aerotide.plans.repairs import lacking
 from aerotide.session import work_database
 from aerotide.sources.topic import topic_stream
 from aerotide.specs import feed_specs
@@ -74,3 +75,13 @@ def test_untouched_days_stay_as_written(spark, small_dir, tmp_path):
     stored = spark.read.parquet(f"{target}/days")
     untouched = stored.where(F.col("_batch") == daily_table.SEED).select("day").distinct().count()
     assert 0 < stored.where(F.col("_batch") >= 0).select("day").distinct().count() < untouched
+
+
+def test_stored_readings_are_not_broadcast(spark, tmp_path):
+    hours = spark.range(20_000).selectExpr("'Aa' AS city", "timestamp_seconds(id * 3600) AS event_time", "'temperature_c' AS metric")
+    hours.write.parquet(str(tmp_path / "held"))
+    held = spark.read.parquet(str(tmp_path / "held"))
+    found = hours.selectExpr("city", "event_time + INTERVAL 1 HOUR AS event_time", "metric")
+    missing = lacking(found, held)
+    assert missing.count() == 1
+    assert "Broadcast" not in missing._jdf.queryExecution().executedPlan().toString()
