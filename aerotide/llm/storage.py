@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerotide.session import new_work_dir
+from aerotide.session import stored
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -14,14 +14,3 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     It also tells apart rows that share an id or have none.
     """
     return F.xxhash64(F.col(doc_id), F.col(text))
-
-
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` as a table in the shared folder and return that table.
-
-    What follows reads files that outlive any executor, and several uses of
-    the result cost one computation.
-    """
-    path = new_work_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

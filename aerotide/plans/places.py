@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerotide.functions import normalize_city
 from aerotide.plans.locations import valid_coordinates
-from aerotide.session import work_database
+from aerotide.session import stored, work_database
 from aerotide.sources.tables import read_table
 
 HOURLY_TABLES = ("hourly_weather_metrics", "air_quality_metrics")
@@ -41,7 +41,8 @@ def assign_places(readings: DataFrame, locations: DataFrame, quarantine: str) ->
     Rows whose place isn't registered replace the content of the catalog table
     ``quarantine``.
     """
-    sites = sites_of(readings, locations)
+    # Stored first, so that Spark knows how few sites there are and sends them to the readings.
+    sites = stored(sites_of(readings, locations), "sites")
     readings.join(sites, list(SITE), "left_anti").write.mode("overwrite").saveAsTable(quarantine)
     return (readings.join(sites, list(SITE)).groupBy("location_id", "event_time", "metric")
             .agg(F.max(F.struct("ingested_at", "value", "registered")).alias("last"))

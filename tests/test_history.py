@@ -9,7 +9,7 @@ from aerotide.operators.versions import latest_versions
 from aerotide.plans import history, places
 from aerotide.session import work_database
 from aerotide.sources.tables import read_table
-from tests.conftest import assert_matches_sql, assert_same_rows, rows_of_spark
+from tests.conftest import assert_matches_sql, assert_same_rows, exchanges_by_key, rows_of_spark
 
 
 def table(spark, name):
@@ -63,3 +63,7 @@ def test_places(spark, table_dir):
     both = readings[0].unionByName(readings[1])
     known = both.join(places.sites_of(both, read_table(spark, table_dir, "locations")), list(places.SITE)).count()
     assert spark.table(quarantine).count() + known == both.count()
+
+
+def test_readings_are_dealt_out_once_for_their_places(spark, small_dir):
+    assert exchanges_by_key(places.readings_by_place(spark, small_dir)) == 1
