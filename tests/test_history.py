@@ -2,12 +2,13 @@
 
 import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from aerotide.operators.versions import latest_versions
 from aerotide.plans import history, places
-from aerotide.session import work_database
+from aerotide.session import shared_dir, work_database
 from aerotide.sources.tables import read_table
 from tests.conftest import assert_matches_sql, assert_same_rows, exchanges_by_key, rows_of_spark
 
@@ -67,3 +68,14 @@ def test_places(spark, table_dir):
 
 def test_readings_are_dealt_out_once_for_their_places(spark, small_dir):
     assert exchanges_by_key(places.readings_by_place(spark, small_dir)) == 1
+
+
+def test_a_load_writes_little_more_than_the_history(spark):
+    def used():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    rows = spark.range(100_000).selectExpr("'t' AS table_name", "'Aa' AS city", "timestamp_seconds(id * 60) AS event_time", "'m' AS metric",
+                                           "timestamp_seconds(0) AS ingested_at", "float(1) AS value")
+    before = used()
+    history.add_to_history(rows, table(spark, "small"))
+    assert used() - before < 5_000_000
