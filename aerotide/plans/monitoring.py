@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotide.functions import day_of, month_key, normalize_city
+from aerotide.operators.versions import by_reading
 from aerotide.sources.tables import LONG_FORMAT_TABLES, SERVING_TABLES, read_table
 
 READING = ("city", "event_time", "metric")
@@ -29,16 +30,24 @@ def _utc(col: str) -> str:
 # ----------------------------------------------------- duplicate readings
 
 
+def _digest(columns) -> F.Column:
+    """A 64-bit hash of the columns' values; a null differs from an absent column."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def duplicate_report_of(name: str, table: DataFrame) -> DataFrame:
     """Rows, distinct readings, exact duplicate rows and the most copies of one reading.
 
-    Whole rows are counted per distinct row (Spark's grouping treats NaN as
-    equal to NaN and null as equal to null), then per reading. Both are
-    partial aggregates, so exact copies collapse map-side before any shuffle
-    and a reading copied many times never lands whole in one task.
+    Whole rows are counted per distinct row (NaN equals NaN and null equals
+    null), then per reading, after one exchange for both. Only the time travels
+    as it is. Of readings at one time the 64-bit hash of city and metric tells
+    them apart, and of one reading's rows that of their other columns.
     """
-    per_row = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_reading = per_row.groupBy(*READING).agg(F.sum("_n").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+    series = [c for c in READING if c != "event_time"]
+    slim = table.select("event_time", _digest(series).alias("_series"), _digest([c for c in table.columns if c not in READING]).alias("_rest"))
+    reading = ("event_time", "_series")
+    per_row = by_reading(slim, reading).groupBy(*reading, "_rest").agg(F.count(F.lit(1)).alias("_n"))
+    per_reading = per_row.groupBy(*reading).agg(F.sum("_n").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
     return per_reading.agg(
         F.sum("_copies").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("reading_count"),

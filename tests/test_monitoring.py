@@ -4,7 +4,7 @@ import unicodedata
 import pyarrow.parquet as pq
 
 from aerotide.plans import monitoring as m
-from tests.conftest import assert_matches_sql, assert_same_rows, duck_for, rows_of_spark
+from tests.conftest import assert_matches_sql, assert_same_rows, duck_for, exchanges_by_key, rows_of_spark
 
 
 def test_sql_backed(spark, table_dir):
@@ -68,3 +68,13 @@ def test_quantile_ranks(spark, table_dir):
             tol = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_duplicates_after_one_exchange(spark):
+    # Made-up rows: NaN equals NaN, 0.0 equals -0.0, and a null differs from a value in the column beside it.
+    sent = [(1, "a", float("nan"), "x", None)] * 2 + [(1, "a", 0.0, None, "x"), (1, "a", -0.0, None, "x"), (1, "a", 0.0, "x", None), (1, None, 0.0, "x", "x"), (2, "a", 0.0, "x", "x")]
+    rows = spark.createDataFrame(sent, "h int, city string, value double, unit string, source string").selectExpr(
+        "timestamp_seconds(h) AS event_time", "city", "'m' AS metric", "value", "unit", "source")
+    report = m.duplicate_report_of("t", rows)
+    assert exchanges_by_key(report) == 1
+    assert rows_of_spark(report) == [("t", 7, 3, 2, 5)]
