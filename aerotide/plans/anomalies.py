@@ -12,8 +12,8 @@ air-quality tables:
 
 A reading gets the first flag that applies. The one-hour-earlier value is
 read from the same window pass that measures run lengths: windows over
-(city, metric, day) with the previous day attached as a halo, so no task
-holds a whole city's readings. Runs that cross midnight are joined up from one
+(city, metric, day) with the previous day's last hour attached as a halo, so
+no task holds a whole city's readings. Runs that cross midnight are joined up from one
 summary row per series and day.
 """
 
@@ -74,6 +74,14 @@ def _lookup(table: dict, metric: F.Column, pick: int | None = None) -> F.Column:
     return expr
 
 
+def with_hour_before(df: DataFrame) -> DataFrame:
+    """Each UTC day's rows (``_own``), and with them those of the last hour of the day before.
+
+    No other reading of that day can stand one hour before one of this day.
+    """
+    return with_halo(df).where(F.col("_own") | (F.hour("event_time") == 23))
+
+
 def _carried_runs(in_day: DataFrame) -> DataFrame:
     """Per series and day, how long the run that reaches the day's start already is.
 
@@ -95,18 +103,20 @@ def sensor_anomaly_flags_of(hourly: DataFrame, air: DataFrame) -> DataFrame:
         latest_versions(air).withColumn("source_table", F.lit("air_quality_metrics"))
     ).select("source_table", "city", "metric", "event_time", F.col("value").cast("double").alias("value"))
 
-    # One window pass over (series, day) with the previous day as halo gives
+    # One window pass over (series, day) with the hour before it as halo gives
     # the value one hour earlier and the run length of equal values in the day.
     series = Window.partitionBy(*SERIES, "_bucket").orderBy("event_time")
     prev_time, prev_value = F.lag("event_time").over(series), F.lag("value").over(series)
     consecutive = prev_time == F.col("event_time") - _hour()
-    step = with_halo(latest).select(
+    step = with_hour_before(latest).select(
         "*",
         F.when(consecutive, prev_value).alias("_prev"),
         (prev_time.isNull() | ~consecutive | (prev_value != F.col("value"))).cast("int").alias("_new_run"),
-    ).where("_own").withColumn("_run_id", F.sum("_new_run").over(series.rowsBetween(Window.unboundedPreceding, 0)))
-    run = Window.partitionBy(*SERIES, "_bucket", "_run_id").orderBy("event_time")
-    in_day = step.withColumn("_run_len", F.row_number().over(run))
+    ).where("_own").withColumn("_row", F.row_number().over(series))
+    # Counted from the row where the run began, in the order that the rows have already.
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    begun = F.max(F.when(F.col("_new_run") == 1, F.col("_row"))).over(so_far)
+    in_day = step.select("*", F.sum("_new_run").over(so_far).alias("_run_id"), (F.col("_row") - F.coalesce(begun, F.lit(1)) + 1).alias("_run_len"))
 
     # A day's first run (number 0) goes on from the day before and adds its length.
     same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*SERIES, "_bucket")]
