@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerotide.functions import month_key
 from aerotide.session import ensure_checkpoint_dir, materialize, new_work_dir
-from aerotide.sinks.tables import overwrite_partitions, partition_columns, settings
+from aerotide.sinks.tables import WRITER_SIZES, overwrite_partitions, partition_columns, settings
 
 # Retention cutoff and lake-archive cutoff used for the bundled tables.
 RETENTION_CUTOFF = "2025-07-15 00:00:00"
@@ -207,4 +207,5 @@ def create_month_partitioned(spark: SparkSession, name: str, rows: DataFrame) ->
 
 def create_lake_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """A managed lake-form table partitioned by ``city`` and ``domain``."""
-    rows.repartitionByRange("city", "domain", "event_time").write.partitionBy("city", "domain").saveAsTable(name)
+    with settings(rows.sparkSession, **WRITER_SIZES):
+        rows.repartitionByRange("city", "domain", "event_time").write.partitionBy("city", "domain").saveAsTable(name)

@@ -37,3 +37,12 @@ def test_compaction_moves_without_loss(spark, table_dir):
     assert_same_rows(rows_of_spark(upkeep.lake_view(spark, live, archive, cutoff).select(*cols)), rows_of_spark(lake))
     per_file = spark.table(archive).groupBy(F.input_file_name()).count().agg(F.max("count")).collect()[0][0]
     assert per_file <= 500
+
+
+def test_small_lake_has_several_writers(spark):
+    name = f"{work_database(spark)}.many_{uuid.uuid4().hex[:8]}"
+    rows = spark.range(60).select(F.format_string("City %d", "id").alias("city"), F.lit("weather").alias("domain"),
+                                  F.timestamp_seconds("id").alias("event_time"))
+    upkeep.create_lake_table(spark, name, rows)
+    assert spark.table(name).count() == 60
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in spark.table(name).inputFiles()}) > 1
