@@ -28,6 +28,10 @@ from aerotide.streaming.load import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_SCHEMA
 
 LOADS_SCHEMA = "run_id string, loaded_count bigint, load_id string"
 
+# Folder levels of the lake. A feed has few loads and domains but many cities, so with the city last a load
+# makes one folder for each city; in any other order it makes up to three, and the driver makes two of them.
+LAKE_FOLDERS = "load_id, domain, city"
+
 
 @dataclass(frozen=True)
 class FeedTables:
@@ -48,8 +52,8 @@ def feed_tables(spark: SparkSession, spec: FeedSpec, database: str) -> FeedTable
     lake = f"{database}.{spec.lake_suffix}"
     tables = {
         f"{database}.{spec.serving_table}": (SERVING_SCHEMA, "event_month, load_id"),
-        f"{lake}_lake": (LAKE_SCHEMA, "city, domain, load_id"),
-        f"{lake}_archive": (LAKE_SCHEMA, "city, domain, load_id"),
+        f"{lake}_lake": (LAKE_SCHEMA, LAKE_FOLDERS),
+        f"{lake}_archive": (LAKE_SCHEMA, LAKE_FOLDERS),
         f"{lake}_rejected": (QUARANTINE_SCHEMA, "load_id"),
         f"{lake}_loads": (LOADS_SCHEMA, "load_id"),
     }

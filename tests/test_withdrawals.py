@@ -1,10 +1,14 @@
 """A withdrawn run leaves the stores as if it had never been loaded."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from aerotide.plans import feeds, withdrawals
 from aerotide.plans.upkeep import apply_retention, compact_lake
+from aerotide.sinks.tables import table_location
+from aerotide.specs import feed_specs
 from aerotide.streaming.feed_tables import feed_tables, write_load
 from tests.conftest import assert_same_rows, rows_of_spark
 from tests.test_feeds import fresh, stored
@@ -53,3 +57,14 @@ def test_stopped_withdrawals(spark, small_dir, step):
         assert len(left) > 20
     write_load(messages.where("offset % 2 = 0"), "first", found[0][1])
     assert feeds.stored_rows(spark, {"hourly": found[0]}, archive=True).count() == len(left)
+
+
+def test_one_lake_folder_for_each_city(spark, table_dir):
+    """Folders are made one after another, so a load of many cities must not make several for each."""
+    spec = next(iter(feed_specs(spark.read.parquet(f"{table_dir}/feed_metrics.parquet")).values()))
+    tables = feed_tables(spark, spec, fresh())
+    cities = spark.sql(MESSAGES).withColumn("value", F.expr("cast(regexp_replace(cast(value as string), '\"city\":\"[^\"]*\"', concat('\"city\":\"', offset, '\"')) as binary)"))
+    write_load(cities.where("offset < 30"), "one", tables)
+    folders = [path for path, _, _ in os.walk(table_location(spark, tables.lake).removeprefix("file:"))]
+    assert spark.table(tables.lake).count() == 30
+    assert len(folders) == 30 + 3  # the table, the load and the domain
