@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotide.functions.time import iso_instant_ok, parse_iso_instant
+from aerotide.functions.time import parse_iso_instant
 from aerotide.operators import json_values as jv
 
 # The wire record's fields, in the order producers write them.
@@ -53,17 +53,23 @@ def classify(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumn(
         "_json", F.when(F.is_valid_utf8(text), jv.parse_json_text(text))
     ).withColumn("_rec", F.try_variant_get(F.col("_json"), "$", _RECORD_TYPE))
+    # What both the reason and the record need is computed in steps of its own, else every use would compute it again.
+    parsed = parsed.withColumns({
+        **{f"_{f}_type": jv.variant_type(_field(f)) for f in TIME_FIELDS},
+        **{f"_{f}_text": jv.as_string(_field(f)) for f in TIME_FIELDS},
+        **{f"_{f}_number": jv.is_number(_field(f)) for f in NUMBER_FIELDS},
+        **{f"_{f}_nan": jv.is_nan_token(_field(f)) for f in NUMBER_FIELDS},
+    }).withColumns({f"_{f}_time": parse_iso_instant(F.col(f"_{f}_text")) for f in TIME_FIELDS})
 
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
         missing = missing | _field(f).isNull() | jv.is_json_null(_field(f))
     bad_time = F.lit(False)
     for f in TIME_FIELDS:
-        is_text = jv.variant_type(_field(f)) == "STRING"
-        bad_time = bad_time | ~(is_text & iso_instant_ok(jv.as_string(_field(f))))
+        bad_time = bad_time | ~((F.col(f"_{f}_type") == "STRING") & F.col(f"_{f}_time").isNotNull())
     bad_value = F.lit(False)
     for f in NUMBER_FIELDS:
-        bad_value = bad_value | ~(jv.is_number(_field(f)) | jv.is_nan_token(_field(f)))
+        bad_value = bad_value | ~(F.col(f"_{f}_number") | F.col(f"_{f}_nan"))
 
     reason = (
         F.when(F.col("value").isNull(), "null_value")
@@ -73,8 +79,8 @@ def classify(messages: DataFrame) -> DataFrame:
         .when(bad_value, "bad_value")
     )
     decoded = [
-        *(parse_iso_instant(jv.as_string(_field(f))).alias(f) for f in TIME_FIELDS),
-        *(jv.as_double(_field(f)).alias(f) for f in NUMBER_FIELDS),
+        *(F.col(f"_{f}_time").alias(f) for f in TIME_FIELDS),
+        *(F.when(F.col(f"_{f}_nan"), F.lit(float("nan"))).otherwise(F.try_variant_get(_field(f), "$", "double")).alias(f) for f in NUMBER_FIELDS),
         *(jv.as_string(_field(f)).alias(f) for f in TEXT_FIELDS),
     ]
     keep = [c for c in messages.columns if c not in WIRE_FIELDS]

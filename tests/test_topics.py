@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 
+from aerotide.functions.time import ISO_INSTANT_PATTERN
 from aerotide.operators import messages as msg
 from aerotide.plans import topics
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -146,3 +147,9 @@ def test_run_reconciliation_statuses(spark, table_dir):
                   "complete" if e == n else "short" if n < e else "over")
         expected.append(k + (e, n, status))
     assert_same_rows(rows, expected)
+
+
+def test_times_are_parsed_once(spark, small_dir):
+    """A message's time serves its check and its record; the pattern stands once for each of the two times."""
+    plan = msg.classify(spark.read.parquet(f"{small_dir}/topic_messages.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(ISO_INSTANT_PATTERN) == 2
