@@ -71,7 +71,9 @@ def write_load(batch: DataFrame, load_id: str, tables: FeedTables, between_store
     spark = batch.sparkSession
     if not spark.table(tables.loads).where(F.col("load_id") == load_id).isEmpty():
         return
-    classified = messages.classify(batch).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Reading messages costs far more than moving them, and a log may come in few files or row groups, each read by one task.
+    spread = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    classified = messages.classify(spread).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = classified.where("reason is null")
         serving = serving_form(good).repartitionByRange("event_month", "city", "event_time")

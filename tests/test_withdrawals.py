@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from aerotide.operators import messages as msg
 from aerotide.plans import feeds, withdrawals
 from aerotide.plans.upkeep import apply_retention, compact_lake
 from aerotide.sinks.tables import table_location
@@ -68,3 +69,11 @@ def test_one_lake_folder_for_each_city(spark, table_dir):
     folders = [path for path, _, _ in os.walk(table_location(spark, tables.lake).removeprefix("file:"))]
     assert spark.table(tables.lake).count() == 30
     assert len(folders) == 30 + 3  # the table, the load and the domain
+
+
+def test_messages_of_one_file_are_read_by_many_tasks(spark, small_dir, monkeypatch):
+    spec = next(iter(feed_specs(spark.read.parquet(f"{small_dir}/feed_metrics.parquet")).values()))
+    tasks, classify = [], msg.classify
+    monkeypatch.setattr(msg, "classify", lambda batch: tasks.append(batch.rdd.getNumPartitions()) or classify(batch))
+    write_load(spark.sql(MESSAGES).coalesce(1), "one", feed_tables(spark, spec, fresh()))
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
