@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from aerotide.llm.packed import exchange, group_starts, pack, packed_schema, partitions
 from aerotide.llm.storage import row_key, stored
 from aerotide.llm.text_arrays import RollingHash, Words, mix, slices
-from aerotide.operators.components import connected_components
+from aerotide.operators.components import connected_components, with_more_edges
 from aerotide.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -121,7 +121,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
             total[part] = total.get(part, 0) + counts.values.to_numpy().astype(np.float64)
-    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(list(total.values()), pa.list_(pa.float64()))], ["part", "counts"])
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([counts.tobytes() for counts in total.values()], pa.binary())], ["part", "counts"])
 
 
 def subsets_of(size: int) -> int:
@@ -302,8 +302,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", row_key().alias("doc"), "text")
     summary = stored(keyed.mapInArrow(_summarise, SUMMARY_SCHEMA), "shingle-sets")
     sums = summary.where("part is not null").select("part", "counts").repartitionById(COUNTER_BLOCKS, "part").mapInArrow(
-        _add_counts, "part int, counts array<double>").collect()  # COUNTERS numbers at any scale
-    counts = np.concatenate([r.counts for r in sorted(sums, key=lambda r: r.part)]) if sums else np.zeros(COUNTERS)
+        _add_counts, "part int, counts binary").collect()  # COUNTERS numbers at any scale, as bytes since objects take many times the memory
+    counts = np.concatenate([np.frombuffer(r.counts) for r in sorted(sums, key=lambda r: r.part)]) if sums else np.zeros(COUNTERS)
     rarity = spark.sparkContext.broadcast((1024 * np.log2(1 + counts)).astype(np.uint64))
     postings = keyed.select("text").mapInArrow(_post(rarity, boundary(counts), parts), packed_schema(POSTING))
     met = stored(exchange(postings, parts, POSTING, _meet, CANDIDATE_SCHEMA), "near-duplicate-candidates")
@@ -316,22 +316,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = stored(candidates.join(a, "class_a").join(b, "class_b").where(_possible("a", "b")).select(
         F.col("class_a").alias("src"), F.col("class_b").alias("dst"), F.expr(_differing("a", "b")).alias("differing")), "near-duplicate-pairs")
 
-    def components(edges: DataFrame) -> DataFrame:
-        ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-        return connected_components(ends, edges).select(F.col("id").alias("class"), "component")
-
     # Each class is compared with its closest partner first; most other pairs are then connected already.
     closest = pairs.groupBy("dst").agg(F.min(F.struct("differing", "src")).alias("best")).select("best.src", "dst")
     links = _links(stored(closest, "near-duplicate-closest"), keyed, sets)
-    joined = stored(components(links), "near-duplicate-joined")
+    joined = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")), links)
     ends = pairs.select("src", "dst")
     for end in ("src", "dst"):
-        ends = ends.join(joined.select(F.col("class").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
+        ends = ends.join(joined.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
     loose = ends.where("coalesce(src_component, src) != coalesce(dst_component, dst)").select("src", "dst").join(closest, ["src", "dst"], "left_anti")
-    links = links.unionByName(_links(stored(loose, "near-duplicate-loose"), keyed, sets))
+    joined = stored(with_more_edges(joined, _links(stored(loose, "near-duplicate-loose"), keyed, sets)), "near-duplicate-joined")
 
     # Long lists whose members are not all connected yet.
-    lists = met.where("size > 0").select("key", F.col("a").alias("class"), "size").join(components(links), "class", "left").withColumn(
+    lists = met.where("size > 0").select("key", F.col("a").alias("class"), "size").join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     split = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     lists = stored(lists.join(split, "key"), "near-duplicate-lists")
@@ -340,8 +336,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         a, b = (listed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in listed.columns if c != "key"]) for side in "ab")
         apart = a.join(b, (a["key"] == b["key"]) & F.expr(f"component_a != component_b and class_a < class_b and {_possible('a', 'b')}"))
         untried = apart.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")).distinct().join(pairs, ["src", "dst"], "left_anti")
-        links = links.unionByName(_links(stored(untried, "near-duplicate-untried"), keyed, sets))
-    found = sets.join(components(links), "class", "left").withColumn("component", F.coalesce("component", "class"))
+        joined = with_more_edges(joined, _links(stored(untried, "near-duplicate-untried"), keyed, sets))
+    found = sets.join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = found.join(smallest, "component").select("doc", "component", "component_id").dropDuplicates(["doc"])
     return summary.where("part is null").join(grouped, "doc", "left").select(

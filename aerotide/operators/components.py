@@ -33,9 +33,30 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         skips = labels.join(parents, "component").select("id", "component", "offer")
         offered = both.join(skips.select(F.col("id").alias("dst"), "offer"), "dst").groupBy(F.col("src").alias("id")).agg(F.min("offer").alias("offer"))
         raised = offered.join(labels, "id").select(F.col("component").alias("id"), "offer")
-        best = offered.unionByName(raised).unionByName(skips.select("id", "offer")).groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = materialize(labels.join(best, "id").select(
+        # Only rows of ``skips`` name the present component, so the minimum finds it without another join.
+        best = skips.unionByName(offered.unionByName(raised), allowMissingColumns=True).groupBy("id").agg(
+            F.min("offer").alias("offer"), F.min("component").alias("component")).where("component is not null")
+        updated = materialize(best.select(
             "id", F.least("component", "offer").alias("component"), (F.col("offer") < F.col("component")).alias("_changed")))
         labels = updated.drop("_changed")
         if updated.where("_changed").isEmpty():
             return labels
+
+
+def with_more_edges(found: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components ``found`` (id, component) once further ``edges`` (src, dst) join them.
+
+    Only edges between different components are followed, and each component
+    counts as one vertex, so this takes far less than starting anew. Vertices
+    that only the new edges name are added.
+    """
+    if edges.isEmpty():
+        return found
+    ends = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
+    known = materialize(found.unionByName(ends.withColumn("component", F.col("id"))).groupBy("id").agg(F.min("component").alias("component")))
+    between = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        between = between.join(known.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")), end)
+    between = materialize(between.where("src_component != dst_component").select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
+    merged = connected_components(between.select(F.col("src").alias("id")).union(between.select("dst")), between)
+    return known.join(merged.toDF("component", "joined"), "component", "left").select("id", F.coalesce("joined", "component").alias("component"))

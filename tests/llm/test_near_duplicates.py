@@ -62,6 +62,16 @@ def test_components_are_exact(spark, seed, short_list, monkeypatch):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str) == brute_force(pairs)
 
 
+def test_links_are_followed_once(spark, monkeypatch):
+    """Later links join the components found so far; following all links anew each time fills the driver with plans."""
+    calls = []
+    follow = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda *given: calls.append(1) or follow(*given))
+    pairs = edited_copies(4, copies=12)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(spark, pairs)).collect()), key=str) == brute_force(pairs)
+    assert len(calls) == 1
+
+
 def test_one_of_each_group_stays(spark):
     pairs = made_up_docs(3) + edited_copies(3)
     kept = sorted(r.doc_id for r in drop_near_duplicates(documents(spark, pairs + pairs[20:24])).collect() if r.text and r.text.strip())

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotide.operators import flatten
-from aerotide.operators.components import connected_components
+from aerotide.operators.components import connected_components, with_more_edges
 from aerotide.operators.json_values import is_nan_token, parse_json_text
 from aerotide.plans import loads, upkeep
 from aerotide.plans.anomalies import sensor_anomaly_flags_of
@@ -52,6 +52,16 @@ def test_long_shuffled_chain_is_one_component(spark):
     assert found[20_001] == 20_000 and found[30_000] == 30_000
 
 
+def test_more_edges_join_known_components(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randrange(90), rng.randrange(90)) for _ in range(60)]
+    first, more, every = (spark.createDataFrame(p, "src long, dst long") for p in (pairs[:40], pairs[40:], pairs))
+    ends = lambda edges: edges.select(F.col("src").alias("id")).union(edges.select("dst"))
+    known = connected_components(ends(first), first)
+    assert_same_rows(rows_of_spark(with_more_edges(known, more)), rows_of_spark(connected_components(ends(every), every)))
+    assert_same_rows(rows_of_spark(with_more_edges(known, more.limit(0))), rows_of_spark(known))
+
+
 def test_text_after_a_json_value_is_rejected(spark):
     texts = ['{"a": 1}', '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}, "b": 2', '{"a": NaN}', '[1]', '{', '', None, ' {} ']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
