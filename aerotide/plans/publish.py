@@ -74,8 +74,12 @@ def publish_feed(spark: SparkSession, payloads: DataFrame, spec: FeedSpec, targe
     have another shape: a function of (accepted payloads, spec) returning
     wire records (with ``payload_id`` optional), checked before publishing.
     """
+    # Parsing costs far more than moving the bodies, and landed files may have few row groups, each read by one task.
+    # Ranges of payloads keep a city's messages in the order of their payloads.
+    own = payloads.where(F.col("pipeline") == spec.pipeline).repartitionByRange(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "payload_id").sortWithinPartitions("payload_id")
     # The bodies are parsed once, for the rejects, the records and the list of runs.
-    parsed = flatten.parse(payloads, spec)
+    parsed = flatten.parse(own, spec)
     parsed = (parsed if parser else parsed.drop("body")).persist(StorageLevel.MEMORY_AND_DISK)
     rejected, accepted = parsed.where("reason is not null"), parsed.where("reason is null")
     if parser is None:

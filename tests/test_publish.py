@@ -1,12 +1,13 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from aerotide.operators import messages
 from aerotide.plans import payloads as pl
 from aerotide.plans import publish as pub
 from aerotide.sinks import topic_log
-from aerotide.specs import UnknownFeed
+from aerotide.specs import UnknownFeed, feed_specs
 from tests.conftest import assert_matches_sql, assert_same_rows, rows_of_spark
 
 
@@ -102,3 +103,19 @@ def test_second_publish_continues_offsets(spark, small_dir, tmp_path):
     log = topic_log.read_log(spark, targets.topic_log)
     assert log.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
     assert log.where(f"offset > {first}").count() == log.count() / 2
+
+
+def test_landed_responses_in_one_file_are_read_by_several_tasks(spark, small_dir, tmp_path):
+    spec = feed_specs(spark.read.parquet(f"{small_dir}/feed_metrics.parquet")).require("current_weather_pipeline")
+    # Made-up responses: the temperature counts them.
+    landed = spark.range(40, numPartitions=1).selectExpr(
+        "id AS payload_id", "'current_weather_pipeline' AS pipeline", "'r1' AS run_id", "id AS location_id", "concat('c', id % 2) AS city",
+        "1D AS latitude", "2D AS longitude", "'2026-01-01T00:00:00Z' AS ingested_at", "200 AS http_status",
+        """concat('{"current": {"time": "2026-01-01T00:00", "temperature_2m": ', id, '}}') AS body""")
+    targets = pub.PublishTargets.under(str(tmp_path / "pub"))
+    assert rows_of_spark(pub.publish_feed(spark, landed, spec, targets)) == [("current_weather_pipeline", "r1", 40)]
+    log = topic_log.read_log(spark, targets.topic_log)
+    assert log.select(F.input_file_name()).distinct().count() > 1
+    sent = messages.decode(log, topics=(spec.topic,)).orderBy("offset").select("city", "value").collect()
+    for city in (0, 1):  # in the order in which they landed
+        assert [r.value for r in sent if r.city == f"c{city}"] == list(range(city, 40, 2))
